@@ -27,7 +27,11 @@ from stridelake.plans.predictions import ANSWER_COLUMNS
 from stridelake.plans.process import process_summary as _summary
 from stridelake.sources import activities as src
 from stridelake.sources.csv_uploads import ingest_activities_csv as _csv
-from stridelake.sources.tables import Landed
+from stridelake.plans import nightly
+from stridelake.session import scratch_path
+from stridelake.sources.stores import KeyedStore
+from stridelake.sources.tables import Landed, table_path
+from stridelake.streaming import jobs as streams
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> RunContext:
@@ -357,3 +361,56 @@ def predict_pace(spark, data_dir) -> DataFrame:
 
 def pace_predictions(spark, data_dir) -> DataFrame:
     return _ctx(spark, data_dir).prediction.answers.select(*ANSWER_COLUMNS)
+
+
+# Stores, export and incremental jobs -------------------------------------------
+
+def upsert_by_key(spark, data_dir) -> DataFrame:
+    """Landed records folded into the keyed store one landing day per batch."""
+    accepted, _ = src.split_rejected(Landed(spark, data_dir).api_activities)
+    rows = src.map_activity_records(accepted).withColumn("landing_day", F.to_date("fetched_at"))
+    store = KeyedStore(spark, scratch_path(spark, "activity-store"), ["athlete_id", "activity_id"],
+                       ["fetched_at"])
+    store.upsert_partitioned(rows, "landing_day")
+    return store.current().select("athlete_id", "activity_id", "activity_name", "kudos_count", "fetched_at")
+
+
+def export_reports(spark, data_dir) -> DataFrame:
+    c = _ctx(spark, data_dir)
+    r = nightly.report_set(c)
+    docs = nightly.export_reports(r["stats"], r["trends"], r["plan"], r["leaderboard"], c.activities)
+    nightly.write_documents(docs, scratch_path(spark, "documents"))
+    return docs
+
+
+def nightly_reports(spark, data_dir) -> DataFrame:
+    return nightly.nightly_reports(spark, data_dir, scratch_path(spark, "nightly"))
+
+
+def stream_ingest_activities(spark, data_dir) -> DataFrame:
+    return streams.stream_ingest_activities(spark, table_path(data_dir, "api_activities"),
+                                            scratch_path(spark, "stream-ingest"))
+
+
+def refresh_changed_athletes(spark, data_dir) -> DataFrame:
+    landed = Landed(spark, data_dir)
+    return streams.refresh_changed_athletes(
+        spark, table_path(data_dir, "api_activities"), _csv(landed.csv_uploads)[0],
+        ath.merge_athlete_settings(landed.athlete_settings), scratch_path(spark, "refresh"))
+
+
+def stream_leaderboard(spark, data_dir) -> DataFrame:
+    c = _ctx(spark, data_dir)
+    return streams.stream_leaderboard(spark, table_path(data_dir, "activity_details"), c.band_efforts,
+                                      c.landed.name_overrides, scratch_path(spark, "stream-board"))
+
+
+def stream_weekly_trends(spark, data_dir) -> DataFrame:
+    return streams.stream_weekly_trends(spark, table_path(data_dir, "api_activities"),
+                                        scratch_path(spark, "stream-weeks"))
+
+
+def stream_prediction_requests(spark, data_dir) -> DataFrame:
+    c = _ctx(spark, data_dir)
+    return streams.stream_prediction_requests(spark, table_path(data_dir, "predict_requests"),
+                                              c.processed, scratch_path(spark, "stream-predict"))
