@@ -49,8 +49,8 @@ def recency_weights(df: DataFrame, as_of: _dt.datetime = AS_OF,
                     ts: str = "start_date_local") -> DataFrame:
     """``days_ago`` as whole elapsed days before ``as_of`` (floored) and the recency weight."""
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
-    seconds = F.unix_timestamp(as_of_lit) - F.unix_timestamp(F.col(ts))
-    days = F.floor(seconds / 86400).cast("bigint")
+    micros = F.unix_micros(as_of_lit.cast("timestamp")) - F.unix_micros(F.col(ts).cast("timestamp"))
+    days = F.floor(micros / (86400 * 1_000_000)).cast("bigint")
     weight = (F.when(F.col("days_ago") <= 30, 1.0).when(F.col("days_ago") <= 90, 0.8)
               .when(F.col("days_ago") <= 180, 0.5).otherwise(0.3))
     return (df.withColumn("activity_date", F.col(ts)).withColumn("days_ago", days)
