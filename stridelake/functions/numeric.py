@@ -33,5 +33,12 @@ def positive_ratio(num, den) -> Column:
 
 
 def round_even(x, places: int = 0) -> Column:
-    """Round half to even at ``places`` decimals."""
-    return F.bround(_c(x), places)
+    """Round half to even at ``places`` decimals, on the double value itself.
+
+    ``rint(x * 10^places) / 10^places`` rounds the binary value as NumPy,
+    pandas and DuckDB do (4.985 is stored just above the tie and gives 4.99),
+    where ``bround`` would round its shortest decimal form instead.
+    """
+    scale = float(10 ** places)
+    c = _c(x).cast("double")
+    return F.rint(c) if places == 0 else F.rint(c * scale) / scale

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridelake.functions.numeric import round_even
+
 DASH = "-"
 
 
@@ -16,7 +18,7 @@ def pace_text(pace) -> Column:
     """'m:ss' with seconds rounded half-even and 60 carried into the minutes; null is '-'."""
     p = _c(pace)
     minutes = F.floor(p)
-    seconds = F.bround((p - minutes) * 60.0, 0).cast("bigint")
+    seconds = round_even((p - minutes) * 60.0, 0).cast("bigint")
     carry = seconds >= 60
     m = F.when(carry, minutes + 1).otherwise(minutes)
     s = F.when(carry, F.lit(0)).otherwise(seconds)
@@ -44,14 +46,14 @@ def clock_text(total_seconds, with_hours) -> Column:
 
 def duration_text(seconds, distance) -> Column:
     """Seconds rounded half-even; 'm:ss' under 5000 m, else 'h:mm:ss'; null is '-'."""
-    s = F.bround(_c(seconds), 0).cast("bigint")
+    s = round_even(_c(seconds), 0).cast("bigint")
     d = _c(distance)
     return F.when(s.isNull() | d.isNull(), F.lit(DASH)).otherwise(clock_text(s, d >= 5000))
 
 
 def hours_minutes_text(seconds) -> Column:
     """'Hh Mm' of seconds rounded half-even; null is '-'."""
-    s = F.bround(_c(seconds), 0).cast("bigint")
+    s = round_even(_c(seconds), 0).cast("bigint")
     return F.when(s.isNull(), F.lit(DASH)).otherwise(
         F.format_string("%dh %dm", F.floor(s / 3600), F.floor(F.pmod(s, F.lit(3600)) / 60)))
 

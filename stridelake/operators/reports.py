@@ -16,10 +16,11 @@ def athlete_stats(processed: DataFrame) -> DataFrame:
     agg = processed.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.sum("distance").alias("_m"), F.sum("moving_time").alias("_s"),
-        F.sum("total_elevation_gain").alias("_gain"),
+        # Exact decimal sum: the total is truncated, so it must not depend on summation order.
+        F.sum(F.col("total_elevation_gain").cast("decimal(38,6)")).alias("_gain"),
         F.avg("average_heartrate").alias("_hr"), F.avg("pace_min_per_km").alias("_pace"))
     m, s = F.coalesce("_m", F.lit(0.0)), F.coalesce("_s", F.lit(0.0))
-    gain = F.coalesce("_gain", F.lit(0.0))
+    gain = F.coalesce("_gain", F.lit(0).cast("decimal(38,6)"))
     return agg.select(
         "athlete_id", "total_runs",
         round_even(m / 1000.0, 1).alias("total_km"), round_even(s / 3600.0, 1).alias("total_hours"),

@@ -72,7 +72,7 @@ def weekly_target(context: DataFrame) -> DataFrame:
 
 def run_day_pattern(context: DataFrame) -> DataFrame:
     """Planned run days (rounded half-even, kept within 3-5) and which weekdays they are."""
-    planned = F.least(F.greatest(F.bround("avg_run_days", 0), F.lit(3.0)), F.lit(5.0)).cast("int")
+    planned = F.least(F.greatest(round_even("avg_run_days", 0), F.lit(3.0)), F.lit(5.0)).cast("int")
     patterns = F.create_map(*[x for k, days in RUN_DAY_PATTERNS.items()
                               for x in (F.lit(k), F.array(*[F.lit(d) for d in days]))])
     return context.select("athlete_id", planned.alias("planned_run_days")) \

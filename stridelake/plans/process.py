@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from stridelake.constants import ACTIVITY_COLUMNS, AS_OF
+from stridelake.functions import round_even
 from stridelake.operators.athletes import resolve_max_hr, threshold_pace
 from stridelake.operators.features import (ROLLING_COLUMNS, calendar_features, effort_scores,
                                            pace_improvement, recency_weights, rolling_features,
@@ -63,7 +64,7 @@ def featured_history(kept: DataFrame, max_hr: DataFrame, as_of: _dt.datetime = A
 def round_doubles(df: DataFrame, places: int = 6) -> DataFrame:
     """Round every double column half-even to ``places`` decimals."""
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)]
-    return df.withColumns({c: F.bround(c, places) for c in doubles})
+    return df.withColumns({c: round_even(c, places) for c in doubles})
 
 
 def process_activities(activities: DataFrame, current_settings: DataFrame,
