@@ -188,24 +188,33 @@ def score_rows(forests: DataFrame, rows: DataFrame) -> DataFrame:
     return m.groupBy(*KEY).cogroup(r.groupBy(*KEY)).applyInPandas(_score_group, SCORE_SCHEMA)
 
 
-def model_metrics(forests: DataFrame, split: DataFrame, selected: DataFrame) -> DataFrame:
-    """Hold-out MAE, RMSE, R squared and MAPE per key with train, test and selected row counts."""
-    test = split.filter(F.col("split") == "test").withColumn("row_id", F.col("activity_id"))
-    pred = score_rows(forests, test).join(
-        test.select(*KEY, "row_id", F.col(LABEL).alias("_y")), KEY + ["row_id"])
+def holdout_metrics(pred: DataFrame) -> DataFrame:
+    """MAE and RMSE (2 places), R squared (3; 0 for constant labels) and MAPE in percent (1) per key.
+
+    ``pred`` holds the key, ``prediction`` and the label ``_y`` of each test row.
+    """
     e = F.col("prediction") - F.col("_y")
     agg = pred.groupBy(*KEY).agg(
         F.avg(F.abs(e)).alias("_mae"), F.sqrt(F.avg(e * e)).alias("_rmse"),
         F.sum(e * e).alias("_sse"), F.var_pop("_y").alias("_var"), F.count(F.lit(1)).alias("_n"),
         F.avg(F.abs(e / F.col("_y"))).alias("_mape"))
+    r2 = F.when(F.col("_var") > 0, 1 - F.col("_sse") / (F.col("_var") * F.col("_n"))).otherwise(F.lit(0.0))
+    return agg.select(*KEY, round_even("_mae", 2).alias("mae"), round_even("_rmse", 2).alias("rmse"),
+                      round_even(r2, 3).alias("r2"), round_even(F.col("_mape") * 100, 1).alias("mape"))
+
+
+def model_metrics(forests: DataFrame, split: DataFrame, selected: DataFrame) -> DataFrame:
+    """Hold-out metrics per key with train, test and selected (zone-filtered) row counts."""
+    test = split.filter(F.col("split") == "test").withColumn("row_id", F.col("activity_id"))
+    pred = score_rows(forests, test).join(
+        test.select(*KEY, "row_id", F.col(LABEL).alias("_y")), KEY + ["row_id"])
     counts = split.groupBy(*KEY).agg(F.count_if(F.col("split") == "train").alias("training_samples"),
                                      F.count_if(F.col("split") == "test").alias("test_samples"))
     zone_rows = selected.groupBy(*KEY).agg(F.count(F.lit(1)).alias("zone_filtered_rows"))
-    r2 = F.when(F.col("_var") > 0, 1 - F.col("_sse") / (F.col("_var") * F.col("_n"))).otherwise(F.lit(0.0))
-    out = forests.select(*KEY).join(agg, KEY, "left").join(counts, KEY, "left").join(zone_rows, KEY, "left")
-    return out.select(*KEY, round_even("_mae", 2).alias("mae"), round_even("_rmse", 2).alias("rmse"),
-                      round_even(r2, 3).alias("r2"), round_even(F.col("_mape") * 100, 1).alias("mape"),
-                      "training_samples", "test_samples", "zone_filtered_rows")
+    out = (forests.select(*KEY).join(holdout_metrics(pred), KEY, "left")
+           .join(counts, KEY, "left").join(zone_rows, KEY, "left"))
+    return out.select(*KEY, "mae", "rmse", "r2", "mape", "training_samples", "test_samples",
+                      "zone_filtered_rows")
 
 
 def top_features(forests: DataFrame, k: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.constants import AS_OF
 from stridelake.sources.activities import (ingest_best_efforts, is_recent_run, latest_per_key,
-                                           map_activity_records, rejection_reason)
+                                           map_activity_records, raw_fields, rejection_reason)
 
 
 @dataclass
@@ -23,18 +23,23 @@ class SyncResult:
     athletes: DataFrame
 
 
-def sync_recent_runs(records: DataFrame, details: DataFrame, as_of: _dt.datetime = AS_OF) -> SyncResult:
+def sync_recent_runs(records: DataFrame, details: DataFrame, as_of: _dt.datetime = AS_OF,
+                     columns: list[str] | None = None) -> SyncResult:
     """Recent runs per API athlete: store rows, efforts of saved runs and counts.
 
     A saved run is the latest accepted recent-run record of its key; counts are
     distinct activity ids fetched, found as recent runs and saved, and distinct
-    effort keys stored for saved runs.
+    effort keys stored for saved runs. ``columns`` limits the stored columns.
     """
     flagged = records.withColumn("_recent", is_recent_run(as_of)) \
         .withColumn("_reason", rejection_reason(records))
-    saved_records = flagged.filter(F.col("_recent") & F.col("_reason").isNull()).drop("_recent", "_reason")
+    saved_records = flagged.filter(F.col("_recent") & F.col("_reason").isNull())
+    if columns is not None:
+        saved_records = saved_records.select(*raw_fields(list(columns) + ["athlete_id", "activity_id"]), "fetched_at")
+    else:
+        saved_records = saved_records.drop("_recent", "_reason")
     latest = latest_per_key(saved_records, ["athlete_id", "id"], ["fetched_at"])
-    activities = map_activity_records(latest).drop("fetched_at")
+    activities = map_activity_records(latest, columns).drop("fetched_at")
     saved_keys = activities.select("athlete_id", "activity_id")
     efforts = ingest_best_efforts(details).join(saved_keys, ["athlete_id", "activity_id"], "left_semi")
     quarantine = flagged.filter(F.col("_recent") & F.col("_reason").isNotNull()).select(

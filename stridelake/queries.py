@@ -25,6 +25,7 @@ from stridelake.operators.impute import IMPUTE_COLUMNS, knn_impute as _knn
 from stridelake.plans import reports as plan_reports
 from stridelake.plans.predictions import ANSWER_COLUMNS
 from stridelake.plans.process import process_summary as _summary
+from stridelake.plans.sync import sync_recent_runs as sync_runs
 from stridelake.sources import activities as src
 from stridelake.sources.csv_uploads import ingest_activities_csv as _csv
 from stridelake.plans import nightly
@@ -276,8 +277,14 @@ def trend_report(spark, data_dir) -> DataFrame:
     return plan_reports.training_trend_report(_ctx(spark, data_dir).processed)
 
 
+VOLUME_COLUMNS = ["athlete_id", "activity_id", "start_date", "start_date_local", "distance", "moving_time", "elapsed_time",
+                  "total_elevation_gain", "average_speed", "average_heartrate"]
+
+
 def weekly_volume_forecast(spark, data_dir) -> DataFrame:
-    runs = qual.clean_activities(feat.run_metrics(_ctx(spark, data_dir).sync.activities))
+    landed = Landed(spark, data_dir)
+    saved = sync_runs(landed.api_activities, landed.activity_details, columns=VOLUME_COLUMNS).activities
+    runs = qual.clean_activities(feat.run_metrics(saved))
     return plan_reports.training_trend_report(runs, metrics=[("distance", "distance_km"),
                                                              ("pace", "pace_s_per_km")])
 

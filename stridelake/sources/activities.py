@@ -31,11 +31,22 @@ def rejection_reason(records: DataFrame) -> Column:
     return F.when(listed != "", F.concat(F.lit("non-finite number in "), listed))
 
 
-def map_activity_records(records: DataFrame) -> DataFrame:
+# Landed field of each store column where the names differ.
+RAW_FIELD = {"activity_id": "id", "activity_name": "name", "activity_type": "type"}
+
+
+def raw_fields(columns: list[str]) -> list[str]:
+    """Landed fields needed to map the given store columns."""
+    return sorted({RAW_FIELD.get(c, c) for c in columns if c not in ("source", "age")})
+
+
+def map_activity_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed store rows of landed records, one per record, plus ``fetched_at``.
 
     Null fields take the store's defaults, then empty strings become null; text
-    is otherwise kept exactly. Dates parse as ISO wall time, else null.
+    is otherwise kept exactly. Dates parse as ISO wall time, else null. With
+    ``columns``, only those store columns are mapped, so a scan reads only
+    what the caller needs.
     """
     zero_d, zero_l = F.lit(0.0), F.lit(0).cast("bigint")
     empty_arr = F.array().cast("array<double>")
@@ -76,7 +87,8 @@ def map_activity_records(records: DataFrame) -> DataFrame:
         "source": F.lit("oauth"),
         "age": F.lit(None).cast("double"),
     }
-    return records.select(*[cols[c].alias(c) for c in ACTIVITY_COLUMNS], "fetched_at")
+    wanted = [c for c in ACTIVITY_COLUMNS if columns is None or c in columns]
+    return records.select(*[cols[c].alias(c) for c in wanted], "fetched_at")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -11,6 +11,8 @@ unchanged. The cost of a batch is proportional to the batch, not the store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -42,14 +44,35 @@ class KeyedStore:
         return f"{self.root}/batch={batch_id}"
 
     def has_batch(self, batch_id) -> bool:
-        return path_exists(self.spark, f"{self._batch_path(batch_id)}/_SUCCESS")
+        return path_exists(self.spark, self._batch_path(batch_id))
+
+    def _incoming(self) -> str:
+        # Folders starting with an underscore are invisible to readers of the store.
+        return f"{self.root}/_incoming/{uuid.uuid4().hex}"
+
+    def _publish(self, staged: str, name: str) -> bool:
+        """Move a fully written batch folder into the store; an existing batch wins."""
+        fs, src = _fs(self.spark, staged)
+        jvm = self.spark.sparkContext._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if fs.exists(dest):
+            fs.delete(src, True)
+            return False
+        return bool(fs.rename(src, dest))
 
     def upsert(self, rows: DataFrame, batch_id) -> bool:
-        """Write ``rows`` as batch ``batch_id``; a batch already written is a no-op (returns False)."""
+        """Write ``rows`` as batch ``batch_id``; a batch already written is a no-op (returns False).
+
+        The batch is written aside and renamed into place, so readers see it
+        whole or not at all.
+        """
         if self.has_batch(batch_id):
             return False
-        rows.write.mode("overwrite").parquet(self._batch_path(batch_id))
-        return True
+        fs, root = _fs(self.spark, self.root)
+        fs.mkdirs(root)
+        staged = self._incoming()
+        rows.write.parquet(staged)
+        return self._publish(staged, f"batch={batch_id}")
 
     def upsert_partitioned(self, rows: DataFrame, batch_col: str) -> None:
         """Write many batches in one job, one partition per value of ``batch_col``.
@@ -57,9 +80,17 @@ class KeyedStore:
         Batches already present are left as they are.
         """
         done = self.batches()
-        todo = rows.filter(~F.col(batch_col).isin(*done)) if done else rows
-        todo.withColumnRenamed(batch_col, "batch").write.mode("append").partitionBy("batch") \
-            .parquet(self.root)
+        todo = rows.filter(~F.col(batch_col).cast("string").isin(*done)) if done else rows
+        staged = self._incoming()
+        todo.withColumnRenamed(batch_col, "batch").write.partitionBy("batch").parquet(staged)
+        fs, staged_path = _fs(self.spark, staged)
+        fs.mkdirs(_fs(self.spark, self.root)[1])
+        if fs.exists(staged_path):
+            for st in fs.listStatus(staged_path):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("batch="):
+                    self._publish(st.getPath().toString(), name)
+            fs.delete(staged_path, True)
 
     def batches(self) -> list:
         if not path_exists(self.spark, self.root):

@@ -28,6 +28,7 @@ from stridelake.plans.process import process_activities
 from stridelake.operators import prediction as P
 from stridelake.sources.activities import (effort_rows, is_recent_run, latest_per_key,
                                            map_activity_records, split_rejected)
+from stridelake.session import materialize
 from stridelake.sources.stores import KeyedStore, path_exists
 
 ACTIVITY_KEY = ["athlete_id", "activity_id"]
@@ -222,6 +223,8 @@ def stream_prediction_requests(spark: SparkSession, source: str, processed: Data
     so a replayed batch adds nothing.
     """
     schema = spark.read.parquet(source).schema
+    # Every micro-batch reads the processed rows; a written copy keeps each batch's plan short.
+    processed = materialize(processed, "processed-input")
     models = KeyedStore(spark, f"{root}/models", P.KEY, ["_batch"])
     answers = KeyedStore(spark, f"{root}/answers", ["request_id"], ["_batch"])
     log = KeyedStore(spark, f"{root}/prediction_log", ["request_id"], ["_batch"])
