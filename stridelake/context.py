@@ -36,6 +36,11 @@ class RunContext:
         self.checkpoint = checkpoint
         self.landed = Landed(spark, data_dir)
 
+    def use(self, name: str, df: DataFrame) -> DataFrame:
+        """Serve ``name`` from ``df`` (for example a store already written) from now on."""
+        self.__dict__[name] = df
+        return df
+
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 

@@ -17,6 +17,12 @@ IMPUTE_COLUMNS = ["average_heartrate", "max_heartrate", "average_cadence", "pace
                   "moving_time", "distance", "total_elevation_gain"]
 NEIGHBOURS = 5
 MIN_COLUMNS = 3
+# Receiver-donor pairs one task should evaluate; an athlete with more pairs is
+# split into several salted join groups.
+PAIRS_PER_TASK = 500_000
+MAX_SALTS = 1024
+# Donors per athlete in the sample that bounds each receiver's fifth distance.
+BOUND_SAMPLE = 256
 
 
 def _flag(c: str) -> str:
@@ -54,34 +60,65 @@ def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
     eligible = eligible.withColumn("_k", sum(F.col(f"_keep_{c}") for c in cols).cast("double"))
 
     gap = {c: (F.col(f"_keep_{c}") == 1) & F.col(c).isNull() for c in cols}
-    receivers = eligible.filter(F.greatest(*[gap[c] for c in cols]))
+    has_gap = F.greatest(*[gap[c] for c in cols])
+    # Salting: the pair work of an athlete is receivers x donors, which input
+    # sizes do not show, so an athlete with many pairs is split into several
+    # join groups. Receivers take one salt each; donors are copied to every
+    # salt of their athlete, which is a single copy for ordinary athletes.
+    eligible = eligible.withColumn("_n_elig", F.count(F.lit(1)).over(athlete))
+    pairs_in_athlete = F.sum(has_gap.cast("long")).over(athlete) * F.col("_n_elig")
+    eligible = eligible.withColumn(
+        "_salts", F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(pairs_in_athlete / PAIRS_PER_TASK))).cast("int"))
+    receivers = eligible.filter(has_gap)
     r = receivers.select("athlete_id", F.col("activity_id").alias("r_id"), "_k",
+                         F.pmod(F.xxhash64("activity_id"), F.col("_salts")).cast("int").alias("_salt"),
                          *[F.col(c).alias(f"r_{c}") for c in cols],
                          *[gap[c].alias(f"gap_{c}") for c in cols])
-    d = eligible.select("athlete_id", F.col("activity_id").alias("d_id"),
+    d = eligible.select("athlete_id", F.col("activity_id").alias("d_id"), "_n_elig",
+                        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
                         *[F.col(c).alias(f"d_{c}") for c in cols])
-    # Spread receivers by (athlete, receiver) over a fixed number of tasks: the
-    # pair work grows with receivers x donors, which input sizes do not show,
-    # and a hot athlete's receivers then land in many tasks.
+    # A fixed task count keeps the salted groups apart even when the donor side is broadcast.
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = r.repartition(spread, "athlete_id", "r_id")
-    pairs = r.join(d, "athlete_id").filter(F.col("r_id") != F.col("d_id"))
-
-    shared = {c: F.col(f"r_{c}").isNotNull() & F.col(f"d_{c}").isNotNull() for c in cols}
-    s = sum(shared[c].cast("int") for c in cols)
-    sq = sum(F.when(shared[c], (F.col(f"r_{c}") - F.col(f"d_{c}")) ** 2).otherwise(0.0) for c in cols)
-    pairs = pairs.withColumn("_dist", F.when(s > 0, F.sqrt(F.col("_k") / s * sq)))
-
-    options = F.array(*[F.when(F.col(f"gap_{c}") & F.col(f"d_{c}").isNotNull(),
-                               F.struct(F.lit(c).alias("col"), F.col(f"d_{c}").alias("value")))
-                        for c in cols])
-    candidates = (pairs.filter(F.col("_dist").isNotNull())
-                  .select("athlete_id", "r_id", "d_id", "_dist",
-                          F.explode(F.filter(options, lambda x: x.isNotNull())).alias("o"))
-                  .select("athlete_id", "r_id", "d_id", "_dist", "o.col", "o.value"))
-    rank = F.row_number().over(Window.partitionBy("athlete_id", "r_id", "col")
-                               .orderBy("_dist", "d_id"))
-    nearest = candidates.withColumn("_rank", rank).filter(F.col("_rank") <= k_neighbours)
+    r = r.repartition(spread, "athlete_id", "_salt")
+
+    def candidates(left, right, bounded: bool):
+        pairs = left.join(right, ["athlete_id", "_salt"]).filter(F.col("r_id") != F.col("d_id"))
+        shared = {c: F.col(f"r_{c}").isNotNull() & F.col(f"d_{c}").isNotNull() for c in cols}
+        s_n = sum(shared[c].cast("int") for c in cols)
+        sq = sum(F.when(shared[c], (F.col(f"r_{c}") - F.col(f"d_{c}")) ** 2).otherwise(0.0) for c in cols)
+        pairs = pairs.withColumn("_dist", F.when(s_n > 0, F.sqrt(F.col("_k") / s_n * sq)))
+
+        def keep(c):
+            ok = F.col(f"gap_{c}") & F.col(f"d_{c}").isNotNull()
+            if bounded:
+                ok = ok & (F.col(f"_bound_{c}").isNull() | (F.col("_dist") <= F.col(f"_bound_{c}")))
+            return ok
+
+        options = F.array(*[F.when(keep(c), F.struct(F.lit(c).alias("col"), F.col(f"d_{c}").alias("value")))
+                            for c in cols])
+        # Test the cheap per-column conditions first, so pruned pairs never build the option array.
+        any_kept = F.greatest(*[keep(c) for c in cols])
+        return (pairs.filter(F.col("_dist").isNotNull() & any_kept)
+                .select("athlete_id", "r_id", "d_id", "_dist",
+                        F.explode(F.filter(options, lambda x: x.isNotNull())).alias("o"))
+                .select("athlete_id", "r_id", "d_id", "_dist", "o.col", "o.value"))
+
+    def top(cands):
+        rank = F.row_number().over(Window.partitionBy("athlete_id", "r_id", "col").orderBy("_dist", "d_id"))
+        return cands.withColumn("_rank", rank).filter(F.col("_rank") <= k_neighbours)
+
+    # Exact pruning: the fifth distance within a hashed sample of donors bounds the
+    # true fifth distance from above, so donors farther than it can never be among
+    # the nearest and are dropped before the (otherwise receivers x donors) sort.
+    sampled = d.filter(F.pmod(F.xxhash64("d_id", F.lit(17)),
+                              F.greatest(F.lit(1), F.floor(F.col("_n_elig") / BOUND_SAMPLE))) == 0)
+    bounds = (top(candidates(r, sampled, False)).groupBy("athlete_id", "r_id", "col")
+              .agg(F.max("_dist").alias("_b"), F.count(F.lit(1)).alias("_nb"))
+              .filter(F.col("_nb") >= k_neighbours)
+              .groupBy("athlete_id", "r_id")
+              .agg(*[F.max(F.when(F.col("col") == c, F.col("_b"))).alias(f"_bound_{c}") for c in cols]))
+    r_bounded = r.join(bounds, ["athlete_id", "r_id"], "left")
+    nearest = top(candidates(r_bounded, d, True))
     means = nearest.groupBy("athlete_id", "r_id").agg(
         *[F.avg(F.when(F.col("col") == c, F.col("value"))).alias(f"_knn_{c}") for c in cols])
 

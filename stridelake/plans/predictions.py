@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import prediction as P
 from stridelake.operators.zones import zone_bounds_struct
+from stridelake.session import materialize
 
 ANSWER_COLUMNS = ["request_id", "athlete_id", "recommended_pace", "recommended_pace_decimal",
                   "estimated_time", "expected_avg_hr", "expected_max_hr", "error", "mae", "rmse",
@@ -41,7 +42,8 @@ def run_predictions(requests: DataFrame, processed: DataFrame, forests: DataFram
     matrix = P.training_matrix(selected)
     split = P.train_test_split(matrix)
     if forests is None:
-        forests = P.fit_pace_forests(split)
+        # Metrics and scoring both read the forests; write them once so each is fitted once.
+        forests = materialize(P.fit_pace_forests(split), "forests")
     metrics = P.model_metrics(forests, split, selected)
     scenarios = P.scenario_features(validated, selected, matrix)
     predictions = P.predict_pace(scenarios, forests, selected)
