@@ -35,8 +35,25 @@ from stridelake.sources.tables import Landed, table_path
 from stridelake.streaming import jobs as streams
 
 
+_SHARED: dict | None = None
+
+
+def share_stores(enabled: bool = True) -> None:
+    """Let queries on the same session and folder reuse one set of built stores.
+
+    Off by default, so every query computes from the landed tables alone.
+    """
+    global _SHARED
+    _SHARED = {} if enabled else None
+
+
 def _ctx(spark: SparkSession, data_dir: str) -> RunContext:
-    return RunContext(spark, data_dir)
+    if _SHARED is None:
+        return RunContext(spark, data_dir)
+    key = (id(spark), data_dir)
+    if key not in _SHARED:
+        _SHARED[key] = RunContext(spark, data_dir)
+    return _SHARED[key]
 
 
 # Ingest and quality -------------------------------------------------------
