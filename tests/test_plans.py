@@ -33,6 +33,9 @@ def test_recent_runs_prunes_columns(spark, small):
 
 
 def test_forest_fit_is_the_only_python_stage(spark, small):
-    plan = _plan(Q.fit_pace_forests(spark, small))
+    from stridelake.context import RunContext
+    from stridelake.operators import prediction as P
+    split = RunContext(spark, small).prediction.split
+    plan = _plan(P.fit_pace_forests(split))
     assert "FlatMapGroupsInPandas" in plan
-    assert "BatchEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
