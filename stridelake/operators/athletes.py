@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.constants import AS_OF, DEFAULT_MAX_HR
+from stridelake.operators.grouping import with_group_facts
 from stridelake.sources.activities import latest_per_key
 
 THRESHOLD_WINDOW_DAYS = 60
@@ -45,18 +46,21 @@ def _fast_run_flags(df: DataFrame, max_hr: DataFrame, as_of: _dt.datetime,
                     window_days: int = THRESHOLD_WINDOW_DAYS) -> DataFrame:
     """Rows with ``_fast`` marking the athlete's fast recent runs."""
     cutoff = F.lit(as_of - _dt.timedelta(days=window_days)).cast("timestamp_ntz")
-    by_athlete = Window.partitionBy("athlete_id")
     rows = (df.select("athlete_id", "activity_id", "average_heartrate", "pace_min_per_km",
                       "activity_date")
             .join(max_hr.select("athlete_id", "max_hr"), "athlete_id", "left")
-            .withColumn("_candidate", F.coalesce(F.col("activity_date") >= cutoff, F.lit(False)))
-            .withColumn("_has_hr", F.max(F.col("average_heartrate").isNotNull().cast("int"))
-                        .over(by_athlete) == 1)
-            .withColumn("_n_candidates", F.count_if("_candidate").over(by_athlete)))
+            .withColumn("_candidate", F.coalesce(F.col("activity_date") >= cutoff, F.lit(False))))
+    rows = with_group_facts(rows, ["athlete_id"], {"_hr_rows": F.count("average_heartrate"),
+                                                   "_n_candidates": F.count_if("_candidate")})
+    rows = rows.withColumn("_has_hr", F.col("_hr_rows") > 0).drop("_hr_rows")
     # Without heart rate: the k quickest candidates with a pace, ties by activity id.
-    quick_rank = F.row_number().over(
-        Window.partitionBy("athlete_id", "_candidate", F.col("pace_min_per_km").isNull())
-        .orderBy("pace_min_per_km", "activity_id"))
+    # Only those candidates are ranked, so athletes with heart rate (however many
+    # runs they have) never enter an ordered window here.
+    pool = rows.filter(~F.col("_has_hr") & F.col("_candidate") & F.col("pace_min_per_km").isNotNull())
+    ranked = pool.select("athlete_id", "activity_id", F.row_number().over(
+        Window.partitionBy("athlete_id").orderBy("pace_min_per_km", "activity_id")).alias("_quick_rank"))
+    rows = rows.join(ranked, ["athlete_id", "activity_id"], "left")
+    quick_rank = F.col("_quick_rank")
     k = F.greatest(F.lit(MIN_FAST_RUNS), F.floor(F.col("_n_candidates") / 10))
     fast_hr = F.col("_candidate") & (F.col("average_heartrate") > FAST_HR_FRACTION * F.col("max_hr"))
     fast_pace = F.col("_candidate") & F.col("pace_min_per_km").isNotNull() & (quick_rank <= k)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stridelake.constants import AS_OF
 from stridelake.functions import clip, positive_ratio
+from stridelake.operators.grouping import with_group_facts
 
 ROLLING_COLUMNS = ["distance", "moving_time", "average_heartrate", "pace_min_per_km",
                    "elevation_per_km"]
@@ -71,8 +72,7 @@ def rolling_features(df: DataFrame) -> DataFrame:
     """
     w = _athlete_order()
     w5, w10 = w.rowsBetween(-4, 0), w.rowsBetween(-9, 0)
-    n_rows = F.count(F.lit(1)).over(Window.partitionBy("athlete_id"))
-    out = df.withColumn("_n_rows", n_rows)
+    out = with_group_facts(df, ["athlete_id"], {"_n_rows": F.count(F.lit(1))})
     cols = {}
     for c in ROLLING_COLUMNS:
         cols[f"{c}_rolling_avg_5"] = F.avg(c).over(w5)
@@ -94,12 +94,12 @@ def effort_scores(df: DataFrame, max_hr: DataFrame, threshold: DataFrame) -> Dat
     both are one row per athlete. An athlete without any heart rate scores on
     pace alone with ``hr_effort`` 0.75.
     """
-    has_hr = F.max(F.col("average_heartrate").isNotNull().cast("int")).over(
-        Window.partitionBy("athlete_id")) == 1
-    joined = (df.join(max_hr.select("athlete_id", F.col("max_hr").alias("_max_hr")), "athlete_id", "left")
+    scored = with_group_facts(df, ["athlete_id"],
+                              {"_hr_rows": F.count("average_heartrate")})
+    joined = (scored.join(max_hr.select("athlete_id", F.col("max_hr").alias("_max_hr")), "athlete_id", "left")
               .join(threshold.select("athlete_id", F.col("threshold").alias("_threshold")),
                     "athlete_id", "left")
-              .withColumn("_has_hr", has_hr))
+              .withColumn("_has_hr", F.col("_hr_rows") > 0).drop("_hr_rows"))
     hr_effort = F.when(F.col("_has_hr"), clip(positive_ratio("average_heartrate", "_max_hr"), 0.5, 1.0)) \
         .otherwise(F.lit(0.75))
     pace_effort = clip(positive_ratio("_threshold", "pace_min_per_km"), 0.5, 1.2)

@@ -1,0 +1,17 @@
+"""Per-athlete facts attached to rows without an unordered window.
+
+``groupBy(...).agg`` combines map-side before the shuffle, and the small
+per-key result joins back to the rows (broadcast when it is small, else a
+join that adaptive execution can split for a heavy key). An unordered window
+over the same key would instead move every row of a key into one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def with_group_facts(df: DataFrame, keys: list[str], facts: dict[str, Column]) -> DataFrame:
+    """``df`` with one column per fact, each an aggregate over the rows of its key."""
+    agg = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in facts.items()])
+    return df.join(agg, keys, "left")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.operators.grouping import with_group_facts
+
 IMPUTE_COLUMNS = ["average_heartrate", "max_heartrate", "average_cadence", "pace_min_per_km",
                   "moving_time", "distance", "total_elevation_gain"]
 NEIGHBOURS = 5
@@ -44,19 +46,19 @@ def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
     cols = IMPUTE_COLUMNS
     base = df.withColumns({c: F.col(c).cast("double") for c in cols})
 
-    # Per-athlete facts come from windows over one athlete partitioning, so the
-    # receiver and donor sides below reuse the same exchange.
-    athlete = Window.partitionBy("athlete_id")
-    rows = base.select("athlete_id", "activity_id", *cols).withColumns(
-        {_flag(c): F.max(F.col(c).isNotNull().cast("int")).over(athlete) for c in cols})
+    # Per-athlete facts are pre-aggregated and joined back, so a heavy athlete
+    # never needs all of its rows in one task.
+    rows = with_group_facts(base.select("athlete_id", "activity_id", *cols), ["athlete_id"],
+                            {_flag(c): F.max(F.col(c).isNotNull().cast("int")) for c in cols})
     rows = rows.withColumn("_n_c", sum(F.col(_flag(c)) for c in cols))
     nulls_in_c = sum(F.when((F.col(_flag(c)) == 1) & F.col(c).isNull(), 1).otherwise(0) for c in cols)
     rows = rows.filter((F.col("_n_c") >= MIN_COLUMNS) & (nulls_in_c * 2 < F.col("_n_c")))
 
     # Over eligible rows: columns kept (some value), k, and eligible means.
-    eligible = rows.select("athlete_id", "activity_id", *cols).withColumns(
-        {**{f"_keep_{c}": F.max(F.col(c).isNotNull().cast("int")).over(athlete) for c in cols},
-         **{f"_mean_{c}": F.avg(c).over(athlete) for c in cols}})
+    facts = {**{f"_keep_{c}": F.max(F.col(c).isNotNull().cast("int")) for c in cols},
+             **{f"_mean_{c}": F.avg(c) for c in cols},
+             "_n_elig": F.count(F.lit(1))}
+    eligible = with_group_facts(rows.select("athlete_id", "activity_id", *cols), ["athlete_id"], facts)
     eligible = eligible.withColumn("_k", sum(F.col(f"_keep_{c}") for c in cols).cast("double"))
 
     gap = {c: (F.col(f"_keep_{c}") == 1) & F.col(c).isNull() for c in cols}
@@ -65,8 +67,8 @@ def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
     # sizes do not show, so an athlete with many pairs is split into several
     # join groups. Receivers take one salt each; donors are copied to every
     # salt of their athlete, which is a single copy for ordinary athletes.
-    eligible = eligible.withColumn("_n_elig", F.count(F.lit(1)).over(athlete))
-    pairs_in_athlete = F.sum(has_gap.cast("long")).over(athlete) * F.col("_n_elig")
+    eligible = with_group_facts(eligible, ["athlete_id"], {"_n_recv": F.sum(has_gap.cast("long"))})
+    pairs_in_athlete = F.col("_n_recv") * F.col("_n_elig")
     eligible = eligible.withColumn(
         "_salts", F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(pairs_in_athlete / PAIRS_PER_TASK))).cast("int"))
     receivers = eligible.filter(has_gap)
