@@ -29,6 +29,7 @@ from stridelake.plans.sync import sync_recent_runs as sync_runs
 from stridelake.sources import activities as src
 from stridelake.sources.csv_uploads import ingest_activities_csv as _csv
 from stridelake.plans import nightly
+from stridelake.plans.quality_report import quarantine_report as _quarantine_report
 from stridelake.session import scratch_path
 from stridelake.sources.stores import KeyedStore
 from stridelake.sources.tables import Landed, table_path
@@ -438,3 +439,9 @@ def stream_prediction_requests(spark, data_dir) -> DataFrame:
     c = _ctx(spark, data_dir)
     return streams.stream_prediction_requests(spark, table_path(data_dir, "predict_requests"),
                                               c.processed, scratch_path(spark, "stream-predict"))
+
+
+def quarantine_report(spark, data_dir) -> DataFrame:
+    """Rejected landed records, uploads and lines, counted per table and reason."""
+    landed = Landed(spark, data_dir)
+    return _quarantine_report(src.ingest_activities(landed.api_activities)[1], _csv(landed.csv_uploads)[1])

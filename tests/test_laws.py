@@ -61,3 +61,17 @@ def test_documents_hold_the_report_rows(spark, small):
         assert len(docs[("trends", r.athlete_id)]["rows"]) == r.n
     assert all(len(d["rows"]) == 0 for (k, s), d in docs.items()
                if k == "trends" and s not in {r.athlete_id for r in trends})
+
+
+def test_quarantine_report_counts_every_rejection(spark, small):
+    import duckdb
+    path = f"{small}/api_activities.parquet"
+    doubles = ["distance", "total_elevation_gain", "average_speed", "max_speed", "average_heartrate",
+               "max_heartrate", "elev_high", "elev_low", "suffer_score", "average_cadence", "average_watts",
+               "weighted_average_watts", "kilojoules", "max_watts"]
+    cond = " OR ".join(f"coalesce(NOT isfinite({c}), false)" for c in doubles)
+    want = duckdb.sql(f"SELECT count(*) FROM '{path}' WHERE {cond}").fetchall()[0][0]
+    report = Q.quarantine_report(spark, small).collect()
+    got = sum(r.rejected for r in report if r.table == "api_activities")
+    assert got == want
+    assert all(r.rejected >= r.athletes for r in report)
