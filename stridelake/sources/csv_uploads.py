@@ -3,7 +3,7 @@
 All work stays in Spark built-ins: the payload is decoded per upload, split into
 records by a regular expression that respects quoted fields (commas, doubled
 quotes and line breaks inside quotes), and each record into fields the same
-way. Uploads are spread over tasks; nothing is gathered on the driver.
+way. Uploads are spread over tasks; nothing is gathered on the Spark driver.
 """
 
 from __future__ import annotations
