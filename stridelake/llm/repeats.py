@@ -43,9 +43,9 @@ _OTHER = np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _LOW = np.uint64(0x00000000FFFFFFFF)
 
-_ANCHORS = ("part int, copy boolean, doc array<bigint>, body array<bigint>, first array<bigint>, "
-            "last array<bigint>, gram array<bigint>, context array<bigint>")
-_FOUND = "doc bigint, body bigint, first bigint, last bigint, gram bigint"
+_ANCHORS = ("part int, copy boolean, doc array<bigint>, body array<int>, first array<int>, "
+            "more array<smallint>, gram array<bigint>, context array<bigint>")
+_FOUND = "doc bigint, body int, first int, more smallint, gram bigint"
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ def _later(*keys: np.ndarray, order: tuple[np.ndarray, ...]) -> tuple[np.ndarray
 
 def _send(found: list[tuple[np.ndarray, ...]], parts: int) -> pa.RecordBatch:
     """Anchors by target part; those that repeat an earlier one of this task are marked as copies."""
-    doc, body, first, last, gram, context = (np.concatenate(x) for x in zip(*found))
+    doc, body, first, more, gram, context = (np.concatenate(x) for x in zip(*found))
     at, copy = _later(gram, context, order=(doc, body, first))
     part = (gram[at].view(np.uint64) >> np.uint64(7)) % np.uint64(parts)
     part[copy] = doc[at][copy].view(np.uint64) % np.uint64(parts)
@@ -114,10 +114,10 @@ def _send(found: list[tuple[np.ndarray, ...]], parts: int) -> pa.RecordBatch:
     at, group = at[by], group[by]
     cut = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
     offsets = pa.array(np.append(cut, len(at)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[at])) for x in (doc, body, first, last, gram, context)]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[at])) for x in (doc, body, first, more, gram, context)]
     return pa.RecordBatch.from_arrays(
         [pa.array(group[cut] // 2, pa.int32()), pa.array(group[cut] % 2 == 1), *lists],
-        ["part", "copy", "doc", "body", "first", "last", "gram", "context"])
+        ["part", "copy", "doc", "body", "first", "more", "gram", "context"])
 
 
 def _find_anchors(parts: int):
@@ -135,7 +135,8 @@ def _find_anchors(parts: int):
                 context = np.fromiter((digest(view[a:b]) for a, b in zip(first.tolist(), (last + WINDOW).tolist())),
                                       np.uint64, len(row)).view(np.int64)
                 base = (offsets[i:j] - offsets[i])[row]
-                found.append((doc[i:j][row], body[i:j][row], first - base, last - base, gram, context))
+                found.append((doc[i:j][row], body[i:j][row], (first - base).astype(np.int32),
+                              (last - first).astype(np.int16), gram, context))
                 n += len(row)
                 if n >= FLUSH:
                     yield _send(found, parts)
@@ -150,7 +151,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per part: ranges of windows that are copies (gram null) and contexts that still need their text compared."""
 
     def settled(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        doc, body, first, last, gram, context = (np.concatenate(x) for x in zip(*rows))
+        doc, body, first, more, gram, context = (np.concatenate(x) for x in zip(*rows))
         at, copy = _later(gram, context, order=(doc, body, first))
         g = gram[at]
         new = np.concatenate(([True], g[1:] != g[:-1]))
@@ -158,17 +159,17 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = np.bincount(bucket, ~copy)[bucket] > 1
         keep = copy | several
         at, copy = at[keep], copy[keep]
-        return pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (doc, body, first, last)),
-                                           pa.array(gram[at], mask=copy)], ["doc", "body", "first", "last", "gram"])
+        return pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (doc, body, first, more)),
+                                           pa.array(gram[at], mask=copy)], ["doc", "body", "first", "more", "gram"])
 
     part, rows = None, []
     for batch in batches:
-        columns = [batch.column(k) for k in ("doc", "body", "first", "last", "gram", "context")]
+        columns = [batch.column(k) for k in ("doc", "body", "first", "more", "gram", "context")]
         for k, (p, copy) in enumerate(zip(batch.column("part").to_pylist(), batch.column("copy").to_pylist())):
             own = tuple(c[k].values.to_numpy(zero_copy_only=False) for c in columns)
             if copy:
                 yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in own[:4]), pa.nulls(len(own[0]), pa.int64())],
-                                                 ["doc", "body", "first", "last", "gram"])
+                                                 ["doc", "body", "first", "more", "gram"])
                 continue
             if p != part and rows:
                 yield settled(rows)
@@ -209,12 +210,12 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         text, offsets = column_bytes(batch.column("text"))
         open_ = batch.column("open")
         row = np.repeat(np.arange(batch.num_rows), open_.value_lengths().to_numpy(zero_copy_only=False))
-        first, last, gram = (x.to_numpy(zero_copy_only=False) for x in open_.flatten().flatten())
+        first, more, gram = (x.to_numpy(zero_copy_only=False) for x in open_.flatten().flatten())
         data = memoryview(np.ascontiguousarray(text))
         at = offsets[row]
         for i in range(0, len(row), 50_000):
             s = slice(i, i + 50_000)
-            cut = [bytes(data[a:b]) for a, b in zip((at + first)[s].tolist(), (at + last + WINDOW)[s].tolist())]
+            cut = [bytes(data[a:b]) for a, b in zip((at + first)[s].tolist(), (at + first + more + WINDOW)[s].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k).take(pa.array(row[s])) for k in ("doc", "body")),
                  pa.array(first[s]), pa.array(gram[s]), pa.array(cut, pa.binary())],
@@ -243,13 +244,13 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         stop = copy & ~np.concatenate((copy[1:] & (row[1:] == row[:-1]), [False]))
         a, z = np.flatnonzero(edge), np.flatnonzero(stop)
         r = row[a]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[r], body[r], first[r] + inside[a], first[r] + inside[z])],
-                                          ["doc", "body", "first", "last"])
+        columns = doc[r], body[r], (first[r] + inside[a]).astype(np.int32), (inside[z] - inside[a]).astype(np.int16)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc", "body", "first", "more"])
 
     held, size = [], 0
     for batch in batches:
         gram = batch.column("gram").to_numpy()
-        if held and size >= 4 << 20:
+        if held and size >= 1 << 20:
             new = np.flatnonzero(gram != held[-1].column("gram")[-1].as_py())
             cut = int(new[0]) if len(new) else batch.num_rows
             held.append(batch.slice(0, cut))
@@ -268,7 +269,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, offsets = column_bytes(batch.column("text"))
         data, found = memoryview(np.ascontiguousarray(text)), batch.column("found")
         lengths = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        first, last = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
+        first, more = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
+        first = first.astype(np.int64)
         ends = np.cumsum(lengths)
         removed, spans, digests = [], [], []
         for k in range(batch.num_rows):
@@ -280,7 +282,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             s = slice(ends[k] - lengths[k], ends[k])
             by = np.argsort(first[s], kind="stable")
-            a, z = first[s][by], np.maximum.accumulate(last[s][by]) + WINDOW
+            a, z = first[s][by], np.maximum.accumulate(first[s][by] + more[s][by]) + WINDOW
             new = np.concatenate(([True], a[1:] > z[:-1]))
             a, z = a[new], z[np.append(np.flatnonzero(new)[1:], len(z)) - 1]
             kept = hashlib.sha256()
@@ -312,19 +314,18 @@ def repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lowest = F.lit(-(1 << 63)).cast("bigint")
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc"),
-                        F.xxhash64("text").alias("body"), "text")
+    # Both joins below take the same four columns, so Spark shuffles the texts once.
+    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc"), F.hash("text").alias("body"), "text")
     sent = keyed.select("doc", "body", "text").mapInArrow(_find_anchors(parts), _ANCHORS)
     found = materialize(sent.repartition("part").sortWithinPartitions("part").mapInArrow(_settle, _FOUND), "repeats")
     opened = (found.where("gram is not null").groupBy("doc", "body")
-              .agg(F.collect_list(F.struct("first", "last", "gram")).alias("open")))
-    contexts = keyed.join(opened, ["doc", "body"])
-    compared = (contexts.select("doc", "body", "text", "open")
-                .mapInArrow(_cut_contexts, "doc bigint, body bigint, first bigint, gram bigint, context binary")
+              .agg(F.collect_list(F.struct("first", "more", "gram")).alias("open")))
+    compared = (keyed.join(opened, ["doc", "body"]).select("doc_id", "doc", "body", "text", "open")
+                .mapInArrow(_cut_contexts, "doc bigint, body int, first int, gram bigint, context binary")
                 .repartition("gram").sortWithinPartitions("gram")
-                .mapInArrow(_compare_contexts, "doc bigint, body bigint, first bigint, last bigint"))
-    copies = (found.where("gram is null").select("doc", "body", "first", "last").unionByName(compared)
-              .groupBy("doc", "body").agg(F.collect_list(F.struct("first", "last")).alias("found")))
+                .mapInArrow(_compare_contexts, "doc bigint, body int, first int, more smallint"))
+    copies = (found.where("gram is null").select("doc", "body", "first", "more").unionByName(compared)
+              .groupBy("doc", "body").agg(F.collect_list(F.struct("first", "more")).alias("found")))
     return (keyed.join(copies, ["doc", "body"], "left").select("doc_id", "text", "found")
             .mapInArrow(_remove, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes bigint, n_removed bigint, "
                                  "spans array<struct<start:bigint,end:bigint>>, kept_sha256 string"))
