@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from stridelake.llm.contamination import benchmark_overlap, items_digest
 from stridelake.llm.near_copies import near_copies
+from stridelake.llm.quality import quality, train
 from stridelake.llm.repeats import repeated_text
+from stridelake.llm.shards import balanced_shards
 from stridelake.llm.token_counts import token_counts
 from stridelake.llm.token_files import token_index, write_tokens
 from stridelake.session import scratch_path
@@ -43,3 +46,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy component of every document."""
     return near_copies(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and quality verdict of every document, by a model trained on the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return quality(docs, train(docs, _table(spark, data_dir, "labels")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in eight shards of nearly equal size."""
+    placed = balanced_shards(_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much benchmark text every document holds, and of how many items."""
+    found = benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["first"])
+    return (found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), items_digest(F.col("items")).alias("items_sha256"))
+            .withColumn("contaminated", F.col("n_hit") > 0))
