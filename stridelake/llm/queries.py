@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stridelake.llm.contamination import benchmark_overlap, items_digest
+from stridelake.llm.language import held_out, languages, train as train_languages
 from stridelake.llm.near_copies import near_copies
+from stridelake.llm.pseudonyms import pseudonymize
 from stridelake.llm.quality import quality, train
 from stridelake.llm.repeats import repeated_text
 from stridelake.llm.shards import balanced_shards
@@ -15,6 +17,9 @@ from stridelake.llm.token_counts import token_counts
 from stridelake.llm.token_files import token_index, write_tokens
 from stridelake.session import scratch_path
 
+#: Links pseudonyms within one release; PSEUDONYM_KEY in the environment replaces it by a secret one.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "stridelake")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -66,3 +71,16 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["first"])
     return (found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), items_digest(F.col("items")).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; the rest measures accuracy."""
+    docs = _table(spark, data_dir, "documents")
+    return (languages(docs, train_languages(docs.where(~held_out())))
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal values replaced by linked pseudonyms, and how many there were."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymize(docs, PSEUDONYM_KEY, changed="n_replaced")
