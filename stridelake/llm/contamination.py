@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stridelake.llm.utf8 import column_bytes, runs
@@ -110,6 +111,13 @@ class Strings:
         return found
 
 
+def _formed(data: bytes, offsets: np.ndarray) -> tuple[list[list[bytes]], bytes, np.ndarray]:
+    """Words of each document, and all of them in the form to search, with each document's end."""
+    own = [words(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    forms = [b" " + b" ".join(w) + b" \n" for w in own]
+    return own, b"".join(forms), np.cumsum([len(x) for x in forms])
+
+
 def _search(shared, last: bool):
     found_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
@@ -119,10 +127,7 @@ def _search(shared, last: bool):
             data, offsets = column_bytes(batch.column("text"))
             data = data.tobytes()
             for i, j in runs(offsets):
-                own = [words(data[a:b]) for a, b in zip(offsets[i:j].tolist(), offsets[i + 1:j + 1].tolist())]
-                forms = [b" " + b" ".join(w) + b" \n" for w in own]
-                ends = np.cumsum([len(x) for x in forms])
-                text = b"".join(forms)
+                own, text, ends = _formed(data, offsets[i:j + 1])
                 spans = [[(x["first"], x["end"]) for x in s] for s in batch.column("spans").slice(i, j - i).to_pylist()]
                 items = [set(x) for x in batch.column("items").slice(i, j - i).to_pylist()]
                 found = strings.find(text)
@@ -159,6 +164,15 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _passes(benchmark: DataFrame, item_id: str, item_text: str, window: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Test strings for one pass over the documents each, and whether it is the last; each pass is bounded in size."""
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("text")).where("text is not null")
+    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
+    for k in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k).toLocalIterator()
+        yield benchmark.sparkSession.sparkContext.broadcast(Strings([(r.name, r.text.encode()) for r in rows], window)), k == passes - 1
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """Per document ``n_words``, the ``spans`` of words inside any test string and the ``items`` they come from.
@@ -168,21 +182,35 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     are merged where they touch. A null item id reads as an empty name. Null texts
     have no words; repeated rows and null ids get results of their own.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("text")).where("text is not null")
-    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
+    passes = _passes(benchmark, item_id, item_text, window)
     found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumns({
         "spans": F.expr("cast(array() as array<struct<first:bigint,end:bigint>>)"), "items": F.expr("cast(array() as array<string>)")})
     kind = dict(found.dtypes)["doc_id"]
-    for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k).toLocalIterator()
-        shared = spark.sparkContext.broadcast(Strings([(r.name, r.text.encode()) for r in rows], window))
-        last = k == passes - 1
+    for shared, last in passes:
         found = found.mapInArrow(_search(shared, last), f"doc_id {kind}, {'n_words bigint' if last else 'text string'}, "
                                                         "spans array<struct<first:bigint,end:bigint>>, items array<string>")
     return found
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text holds no test string of ``benchmark``."""
+    def without(shared: Broadcast):
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, offsets = column_bytes(batch.column(text))
+                data, clean = data.tobytes(), np.ones(batch.num_rows, bool)
+                for i, j in runs(offsets):
+                    _, form, ends = _formed(data, offsets[i:j + 1])
+                    clean[[i + int(np.searchsorted(ends, at, side="right")) for at, _ in shared.value.find(form)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return task
+
+    for shared, _ in _passes(benchmark, item_text, item_text, window):
+        docs = docs.mapInArrow(without(shared), docs.schema)
+    return docs
+
+
 def items_digest(items: Column) -> Column:
     """SHA-256 of sorted names joined by commas."""
     return F.sha2(F.concat_ws(",", items), 256)

@@ -136,10 +136,13 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | N
     """
     old = F.col(text)
     hits = F.regexp_extract_all(old, F.lit(FOUND), F.lit(0))
+    temp = "_made"
+    while temp in docs.columns:
+        temp += "_"
     both = F.transform(hits, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
     made = F.when(old.rlike("[0-9@]") & old.rlike(FOUND), F.struct(F.split(old, FOUND, -1).alias("between"), both.alias("values")))
-    filled = F.concat_ws("", F.flatten(F.zip_with("_made.between", "_made.values", lambda a, v: F.array(a, F.coalesce(v["new"], F.lit(""))))))
-    out = docs.withColumn("_made", made).withColumn(text, F.when(F.col("_made").isNull(), old).otherwise(filled))
+    filled = F.concat_ws("", F.flatten(F.zip_with(f"{temp}.between", f"{temp}.values", lambda a, v: F.array(a, F.coalesce(v["new"], F.lit(""))))))
+    out = docs.withColumn(temp, made).withColumn(text, F.when(F.col(temp).isNull(), old).otherwise(filled))
     if changed:
-        out = out.withColumn(changed, F.coalesce(F.size(F.filter("_made.values", lambda v: v["old"] != v["new"])), F.lit(0)).cast("bigint"))
-    return out.drop("_made")
+        out = out.withColumn(changed, F.coalesce(F.size(F.filter(f"{temp}.values", lambda v: v["old"] != v["new"])), F.lit(0)).cast("bigint"))
+    return out.drop(temp)

@@ -210,6 +210,21 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return fit([r.text for r in rows], [r.good for r in rows])
 
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def _judge(model: Model, column: pa.Array, keep_from: float) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """Counts and verdicts for runs of a text column, each with its first row."""
+    text, offsets = column_bytes(column)
+    for i, j in runs(offsets):
+        part, at = text[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
+        words = words_of(part, at)
+        found = {k: v.astype(np.int64) for k, v in statistics(part, at, words).items()}
+        failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+        good = model.probability(model.margin(*features(part, at, words), j - i))
+        yield i, found | {"base_failed": failed, "kept": ~failed & (good >= keep_from), "p_good": good}
+
+
 def quality(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
     """Statistics of every whole text, whether the fixed rules reject it, its calibrated ``p_good`` and the verdict ``kept``.
 
@@ -219,23 +234,26 @@ def quality(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "
     ids get results of their own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for batch in batches:
-            text, offsets = column_bytes(batch.column("text"))
-            for i, j in runs(offsets):
-                part, at = text[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-                words = words_of(part, at)
-                found = statistics(part, at, words)
-                failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-                good = own.probability(own.margin(*features(part, at, words), j - i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i), *(pa.array(found[c].astype(np.int64)) for c in counts),
-                     pa.array(failed), pa.array(~failed & (good >= keep_from)), pa.array(good)],
-                    ["doc_id", *counts, "base_failed", "kept", "p_good"])
+            for i, found in _judge(shared.value, batch.column("text"), keep_from):
+                ids = batch.column("doc_id").slice(i, len(found["kept"]))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], ["doc_id", *found])
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return docs.mapInArrow(task, f"doc_id {dict(docs.dtypes)['doc_id']}, {', '.join(c + ' bigint' for c in counts)}, "
+    return docs.mapInArrow(task, f"doc_id {dict(docs.dtypes)['doc_id']}, {', '.join(c + ' bigint' for c in COUNTS)}, "
                                  "base_failed boolean, kept boolean, p_good double")
+
+
+def good_documents(docs: DataFrame, model: Model, text: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``quality`` keeps."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [found["kept"] for _, found in _judge(shared.value, batch.column(text), keep_from)]
+            if kept:
+                yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return docs.mapInArrow(task, docs.schema)

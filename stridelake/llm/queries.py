@@ -12,6 +12,7 @@ from stridelake.llm.near_copies import near_copies
 from stridelake.llm.pseudonyms import pseudonymize
 from stridelake.llm.quality import quality, train
 from stridelake.llm.repeats import repeated_text
+from stridelake.llm.segmentation import encode_pieces
 from stridelake.llm.shards import balanced_shards
 from stridelake.llm.token_counts import token_counts
 from stridelake.llm.token_files import token_index, write_tokens
@@ -84,3 +85,8 @@ def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal values replaced by linked pseudonyms, and how many there were."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonymize(docs, PSEUDONYM_KEY, changed="n_replaced")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece segmentation of every document, its lead over the next best, and whether it decodes to the text."""
+    return encode_pieces(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), ids=False)
