@@ -25,8 +25,8 @@ KEEP_FROM = 0.5
 
 #: Hash buckets for features, and labelled documents (lowest hashes of id) the fit reads at most, with the bytes of each.
 BUCKETS = 1 << 18
-TRAIN_DOCS = 4000
-TRAIN_BYTES = 20_000
+TRAIN_DOCS = 3000
+TRAIN_BYTES = 4_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -172,9 +172,9 @@ def fit(texts: list[str], good: list[bool], rounds: int = 60) -> Model:
         part, at = text[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         row, bucket = features(part, at, words_of(part, at))
         pair, n = np.unique(row * BUCKETS + bucket, return_counts=True)
-        found.append((pair // BUCKETS + i, pair % BUCKETS, n))
+        found.append(((pair // BUCKETS + i).astype(np.int32), (pair % BUCKETS).astype(np.int32), n.astype(np.float32)))
     row, bucket, n = (np.concatenate(x) for x in zip(*found))
-    value = n / np.bincount(row, n, len(y))[row]
+    value = (n / np.bincount(row, n, len(y))[row]).astype(np.float32)
     held = np.arange(len(y)) % 5 == 4
     if not (y[~held].any() and (~y[~held]).any()):
         held[:] = False
