@@ -17,7 +17,7 @@ SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 pieces = PIECE.findall
 #: Pieces whose ids a worker keeps; beyond that it starts anew.
-KEEP = 1_000_000
+KEEP = 700_000
 
 
 class PieceIds(dict):
