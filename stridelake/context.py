@@ -11,13 +11,14 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.constants import AS_OF
 from stridelake.operators.athletes import athlete_names, merge_athlete_settings
 from stridelake.operators.features import recency_weights, run_metrics
 from stridelake.operators.records import canonical_efforts, stored_efforts
 from stridelake.operators.leaderboard import union_efforts
-from stridelake.plans.predictions import PredictionRun, run_predictions
+from stridelake.plans.predictions import PredictionRun
 from stridelake.plans.process import ProcessResult, band_best_efforts, process_activities
 from stridelake.plans.sync import SyncResult, sync_recent_runs
 from stridelake.session import materialize
@@ -73,9 +74,18 @@ class RunContext:
     def max_hr(self) -> DataFrame:
         return self.process.max_hr
 
+    @cached_property
+    def best_efforts(self) -> DataFrame:
+        """Recorded efforts of saved runs."""
+        return self.sync.best_efforts
+
     @cached_property
     def band_efforts(self) -> DataFrame:
-        return band_best_efforts(self.processed)
+        """Best efforts of CSV athletes. Only their histories are processed, unless all are already."""
+        if "processed" in self.__dict__:
+            return band_best_efforts(self.processed)
+        own = self.activities.filter(F.col("athlete_id").startswith("csv_"))
+        return self._keep(band_best_efforts(process_activities(own, self.settings, self.as_of).processed))
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -84,7 +94,7 @@ class RunContext:
 
     @cached_property
     def canonical(self) -> DataFrame:
-        return canonical_efforts(stored_efforts(self.sync.best_efforts, self.band_efforts))
+        return canonical_efforts(stored_efforts(self.best_efforts, self.band_efforts))
 
     @cached_property
     def names(self) -> DataFrame:
@@ -97,4 +107,4 @@ class RunContext:
     @cached_property
     def prediction(self) -> PredictionRun:
         """Every prediction request answered against the processed store."""
-        return run_predictions(self.landed.predict_requests, self.processed)
+        return PredictionRun(self.landed.predict_requests, self.processed)

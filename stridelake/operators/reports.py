@@ -84,9 +84,8 @@ def activity_feed(processed: DataFrame) -> DataFrame:
 
 def prediction_history(log: DataFrame, size: int = PREDICTION_HISTORY_SIZE) -> DataFrame:
     """Each athlete's ``size`` newest stored predictions, position 1 the latest; exact repeats once."""
-    rows = log.select("athlete_id", "prediction_id", "prediction_timestamp",
-                      F.col("outputs.recommended_pace_decimal").alias("recommended_pace_decimal"))
-    rows = rows.dropDuplicates()
+    rows = log.dropDuplicates().select("athlete_id", "prediction_id", "prediction_timestamp",
+                                       F.col("outputs.recommended_pace_decimal").alias("recommended_pace_decimal"))
     w = Window.partitionBy("athlete_id").orderBy(F.col("prediction_timestamp").desc(),
                                                  F.col("prediction_id"),
                                                  F.col("recommended_pace_decimal"))

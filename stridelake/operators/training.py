@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.constants import (AS_OF, CHRONIC_WEEKS, DEFAULT_BASE_KM, RECENT_WEEKS,
-                                  RUN_DAY_PATTERNS, SESSION_DESCRIPTIONS, SESSION_TEMPLATE)
+                                  RUN_DAY_PATTERNS, SESSION_TEMPLATE)
 from stridelake.functions import monday_of, round_even, run_time
 
 
@@ -82,8 +82,7 @@ def run_day_pattern(context: DataFrame) -> DataFrame:
 def _template():
     return F.array(*[F.struct(F.lit(i).alias("offset"), F.lit(day).alias("day"),
                               F.lit(kind).alias("type"), F.lit(intensity).alias("intensity"),
-                              F.lit(share).alias("share"),
-                              F.lit(SESSION_DESCRIPTIONS[kind]).alias("description"))
+                              F.lit(share).alias("share"))
                      for i, day, kind, intensity, share in SESSION_TEMPLATE])
 
 
@@ -101,7 +100,7 @@ def plan_sessions(target: DataFrame, pattern: DataFrame, as_of: _dt.datetime = A
     return rows.select("athlete_id", F.date_add(F.lit(start), F.col("s.offset")).alias("date"),
                        F.col("s.day").alias("day"), F.col("s.type").alias("type"),
                        F.col("s.intensity").alias("intensity"), km.alias("planned_distance_km"),
-                       F.col("s.description").alias("description"))
+                       F.when(km > 0, F.format_string("%.1f km in zone %s", km, F.col("s.intensity"))).otherwise("No run planned").alias("description"))
 
 
 def recent_weeks(load: DataFrame, weeks: int = RECENT_WEEKS) -> DataFrame:

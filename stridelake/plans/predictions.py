@@ -7,7 +7,7 @@ appended to the prediction log with their inputs and outputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,48 +21,63 @@ ANSWER_COLUMNS = ["request_id", "athlete_id", "recommended_pace", "recommended_p
                   "r2", "mape", "training_samples", "test_samples", "zone_filtered_rows"]
 
 
-@dataclass
 class PredictionRun:
-    validated: DataFrame
-    selected: DataFrame
-    matrix: DataFrame
-    split: DataFrame
-    forests: DataFrame
-    metrics: DataFrame
-    scenarios: DataFrame
-    predictions: DataFrame
-    answers: DataFrame
-
-
-def run_predictions(requests: DataFrame, processed: DataFrame, forests: DataFrame | None = None) -> PredictionRun:
-    """Validate, select, fit (unless ``forests`` are given), score and blend for every request."""
-    validated = P.validate_requests(requests, processed)
-    keys = P.model_keys(validated)
-    selected = P.training_rows_by_zone(keys, processed)
-    matrix = P.training_matrix(selected)
-    split = P.train_test_split(matrix)
-    if forests is None:
-        # Metrics and scoring both read the forests; write them once so each is fitted once.
-        forests = materialize(P.fit_pace_forests(split), "forests")
-    metrics = P.model_metrics(forests, split, selected)
-    scenarios = P.scenario_features(validated, selected, matrix)
-    predictions = P.predict_pace(scenarios, forests, selected)
-    trained = matrix.select(*P.KEY).distinct().withColumn("_trained", F.lit(True))
-    v = validated.join(trained, P.KEY, "left")
-    error = F.coalesce(F.col("error"), F.when(F.col("_trained").isNull(), F.lit("not_enough_data")))
-    v = v.select("request_id", *P.KEY, error.alias("error"))
-    ok = F.col("error").isNull()
-    pred_cols = ["recommended_pace", "recommended_pace_decimal", "estimated_time",
-                 "expected_avg_hr", "expected_max_hr"]
-    metric_cols = ["mae", "rmse", "r2", "mape", "training_samples", "test_samples",
-                   "zone_filtered_rows"]
-    j = (v.join(predictions.select("request_id", *pred_cols), "request_id", "left")
-         .join(metrics, P.KEY, "left"))
-    answers = j.select("request_id", "athlete_id",
-                       *[F.when(ok, F.col(c)).alias(c) for c in pred_cols], "error",
-                       *[F.when(ok, F.col(c)).alias(c) for c in metric_cols])
-    return PredictionRun(validated, selected, matrix, split, forests, metrics, scenarios,
-                         predictions, answers)
+    """Every request of a table answered against the processed store.
+
+    Each part is built when first asked for, so validating requests or selecting
+    training rows fits no forest. What several parts read is written once.
+    """
+
+    def __init__(self, requests: DataFrame, processed: DataFrame, forests: DataFrame | None = None):
+        self.requests, self.processed = requests, processed
+        if forests is not None:
+            self.forests = forests
+
+    @cached_property
+    def validated(self) -> DataFrame:
+        return P.validate_requests(self.requests, self.processed)
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        return materialize(P.training_rows_by_zone(P.model_keys(self.validated), self.processed), "training-rows")
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return P.training_matrix(self.selected)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return P.train_test_split(self.matrix)
+
+    @cached_property
+    def forests(self) -> DataFrame:
+        return materialize(P.fit_pace_forests(self.split), "forests")
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return P.model_metrics(self.forests, self.split, self.selected)
+
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        return P.scenario_features(self.validated, self.selected, self.matrix)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        return P.predict_pace(self.scenarios, self.forests, self.selected)
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        """One row per request: the prediction with its model's metrics, or the error."""
+        trained = self.matrix.select(*P.KEY).distinct().withColumn("_trained", F.lit(True))
+        v = self.validated.join(trained, P.KEY, "left")
+        error = F.coalesce(F.col("error"), F.when(F.col("_trained").isNull(), F.lit("not_enough_data")))
+        v = v.select("request_id", *P.KEY, error.alias("error"))
+        ok = F.col("error").isNull()
+        pred_cols, metric_cols = ANSWER_COLUMNS[2:7], ANSWER_COLUMNS[8:]
+        j = (v.join(self.predictions.select("request_id", *pred_cols), "request_id", "left")
+             .join(self.metrics, P.KEY, "left"))
+        return j.select("request_id", "athlete_id", *[F.when(ok, F.col(c)).alias(c) for c in pred_cols], "error",
+                        *[F.when(ok, F.col(c)).alias(c) for c in metric_cols])
 
 
 def prediction_log_rows(run: PredictionRun, requests: DataFrame) -> DataFrame:

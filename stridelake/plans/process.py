@@ -46,7 +46,6 @@ class ProcessResult:
     processed: DataFrame
     activities: DataFrame
     duplicate_counts: DataFrame
-    featured: DataFrame
     max_hr: DataFrame
 
 
@@ -78,22 +77,21 @@ def process_activities(activities: DataFrame, current_settings: DataFrame,
     max_hr = resolve_max_hr(activities, current_settings)
     featured = featured_history(kept, max_hr, as_of)
     processed = round_doubles(clean_activities(featured).select(*PROCESSED_COLUMNS))
-    return ProcessResult(processed, kept, dup_counts, featured, max_hr)
+    return ProcessResult(processed, kept, dup_counts, max_hr)
 
 
-def process_summary(activities: DataFrame, dup_counts: DataFrame, featured: DataFrame,
+def process_summary(activities: DataFrame, dup_counts: DataFrame,
                     processed: DataFrame, band_efforts: DataFrame) -> DataFrame:
     """Per athlete: rows loaded, duplicates and invalid rows removed, saved rows and their totals."""
     loaded = activities.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    before_clean = featured.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_kept"))
     saved = processed.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("saved"),
         F.min("start_date_local").alias("earliest_start"), F.max("start_date_local").alias("latest_start"),
         F.sum("distance").alias("_m"), F.sum("moving_time").alias("_s"),
         F.avg("pace_min_per_km").alias("avg_pace"), F.avg("average_heartrate").alias("_hr"))
     bands = band_efforts.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_bands"))
-    j = (loaded.join(dup_counts.select("athlete_id", "duplicates_removed"), "athlete_id", "left")
-         .join(before_clean, "athlete_id", "left").join(saved, "athlete_id", "left")
+    kept = dup_counts.select("athlete_id", "duplicates_removed", F.col("rows_after").alias("_kept"))
+    j = (loaded.join(kept, "athlete_id", "left").join(saved, "athlete_id", "left")
          .join(bands, "athlete_id", "left"))
     saved_n = F.coalesce("saved", F.lit(0)).cast("bigint")
     return j.select(

@@ -69,7 +69,3 @@ def csv_onboarding(uploads: DataFrame, current_settings: DataFrame, as_of: _dt.d
     stats = statistics_report(processed, canonical)
     return {"stats": stats, "activities": result.activities, "processed": processed,
             "best_efforts": bands, "quarantine": quarantine}
-
-
-def only_csv(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("athlete_id").startswith("csv_"))

@@ -23,7 +23,7 @@ from stridelake.operators import prediction as pred
 from stridelake.operators import zones
 from stridelake.operators.impute import IMPUTE_COLUMNS, knn_impute as _knn
 from stridelake.plans import reports as plan_reports
-from stridelake.plans.predictions import ANSWER_COLUMNS
+from stridelake.plans.predictions import ANSWER_COLUMNS, prediction_log_rows
 from stridelake.plans.process import process_summary as _summary
 from stridelake.plans.sync import sync_recent_runs as sync_runs
 from stridelake.sources import activities as src
@@ -57,18 +57,28 @@ def _ctx(spark: SparkSession, data_dir: str) -> RunContext:
     return _SHARED[key]
 
 
+def _stored(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Writes the tables of a job to a new folder under the shared one and reads them back."""
+    root = scratch_path(spark, job)
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+
+
 # Ingest and quality -------------------------------------------------------
 
 def ingest_activities(spark, data_dir) -> DataFrame:
-    return src.ingest_activities(Landed(spark, data_dir).api_activities)[0]
+    rows, rejected = src.ingest_activities(Landed(spark, data_dir).api_activities)
+    return _stored(spark, "ingest", activities=rows, quarantine=rejected)["activities"]
 
 
 def ingest_best_efforts(spark, data_dir) -> DataFrame:
-    return src.ingest_best_efforts(Landed(spark, data_dir).activity_details)
+    return _stored(spark, "ingest", best_efforts=src.ingest_best_efforts(Landed(spark, data_dir).activity_details))["best_efforts"]
 
 
 def ingest_activities_csv(spark, data_dir) -> DataFrame:
-    return _csv(Landed(spark, data_dir).csv_uploads)[0]
+    rows, rejected = _csv(Landed(spark, data_dir).csv_uploads)
+    return _stored(spark, "ingest-csv", activities=rows, quarantine=rejected)["activities"]
 
 
 def recent_runs(spark, data_dir) -> DataFrame:
@@ -89,7 +99,9 @@ def dedup_by_content(spark, data_dir) -> DataFrame:
 
 
 def sync_recent_runs(spark, data_dir) -> DataFrame:
-    return _ctx(spark, data_dir).sync.counts
+    s = _ctx(spark, data_dir).sync
+    return _stored(spark, "sync", activities=s.activities, best_efforts=s.best_efforts, quarantine=s.quarantine,
+                   changed_athletes=s.athletes, counts=s.counts)["counts"]
 
 
 def merge_athlete_settings(spark, data_dir) -> DataFrame:
@@ -102,7 +114,8 @@ def scan_athletes(spark, data_dir) -> DataFrame:
 
 
 def purge_duplicates(spark, data_dir) -> DataFrame:
-    return qual.purge_duplicates(_ctx(spark, data_dir).activities)[1]
+    kept, counts = qual.purge_duplicates(_ctx(spark, data_dir).activities)
+    return _stored(spark, "purge", activities=kept, counts=counts)["counts"]
 
 
 def clean_activities(spark, data_dir) -> DataFrame:
@@ -170,13 +183,16 @@ def knn_impute(spark, data_dir) -> DataFrame:
 # Processing ----------------------------------------------------------------
 
 def process_activities(spark, data_dir) -> DataFrame:
-    return _ctx(spark, data_dir).processed
+    c = _ctx(spark, data_dir)
+    processed = c.processed
+    _stored(spark, "process", activities=c.process.activities, best_efforts_csv=c.band_efforts,
+            summary=_summary(c.activities, c.process.duplicate_counts, processed, c.band_efforts))
+    return processed
 
 
 def process_summary(spark, data_dir) -> DataFrame:
     c = _ctx(spark, data_dir)
-    p = c.process
-    return _summary(c.activities, p.duplicate_counts, p.featured, c.processed, c.band_efforts)
+    return _summary(c.activities, c.process.duplicate_counts, c.processed, c.band_efforts)
 
 
 def assign_hr_zones(spark, data_dir) -> DataFrame:
@@ -200,7 +216,7 @@ def best_recorded_efforts(spark, data_dir) -> DataFrame:
 
 
 def best_efforts_in_band(spark, data_dir) -> DataFrame:
-    return _ctx(spark, data_dir).band_efforts
+    return _stored(spark, "bands", best_efforts_csv=_ctx(spark, data_dir).band_efforts)["best_efforts_csv"]
 
 
 def best_efforts_projected(spark, data_dir) -> DataFrame:
@@ -238,7 +254,9 @@ def leaderboard_distinct_athletes(spark, data_dir) -> DataFrame:
 
 
 def leaderboard_report(spark, data_dir) -> DataFrame:
-    return lb.leaderboard_report(lb.leaderboard(_ctx(spark, data_dir).efforts))
+    report = _stored(spark, "leaderboard", report=lb.leaderboard_report(lb.leaderboard(_ctx(spark, data_dir).efforts)))["report"]
+    nightly.write_documents(nightly.documents(report, "leaderboard", "label", ["rank"]), scratch_path(spark, "documents"))
+    return report
 
 
 # Dashboard -----------------------------------------------------------------
@@ -267,8 +285,8 @@ def dashboard_report(spark, data_dir) -> DataFrame:
 
 def csv_onboarding(spark, data_dir) -> DataFrame:
     landed = Landed(spark, data_dir)
-    return plan_reports.csv_onboarding(landed.csv_uploads,
-                                       ath.merge_athlete_settings(landed.athlete_settings))["stats"]
+    made = plan_reports.csv_onboarding(landed.csv_uploads, ath.merge_athlete_settings(landed.athlete_settings))
+    return _stored(spark, "onboarding", **{k: made[k] for k in ("best_efforts", "quarantine", "stats")})["stats"]
 
 
 # Trends and plans ----------------------------------------------------------
@@ -385,7 +403,12 @@ def predict_pace(spark, data_dir) -> DataFrame:
 
 
 def pace_predictions(spark, data_dir) -> DataFrame:
-    return _ctx(spark, data_dir).prediction.answers.select(*ANSWER_COLUMNS)
+    """Answers every request and adds the answered ones to the prediction log."""
+    run = _ctx(spark, data_dir).prediction
+    run.answers = _stored(spark, "predictions", answers=run.answers)["answers"]
+    log = KeyedStore(spark, scratch_path(spark, "prediction-log"), ["request_id"], ["prediction_timestamp"])
+    log.upsert(prediction_log_rows(run, run.requests), 0)
+    return run.answers.select(*ANSWER_COLUMNS)
 
 
 # Stores, export and incremental jobs -------------------------------------------
@@ -404,6 +427,7 @@ def export_reports(spark, data_dir) -> DataFrame:
     c = _ctx(spark, data_dir)
     r = nightly.report_set(c)
     docs = nightly.export_reports(r["stats"], r["trends"], r["plan"], r["leaderboard"], c.activities)
+    docs = _stored(spark, "reports", documents=docs)["documents"]
     nightly.write_documents(docs, scratch_path(spark, "documents"))
     return docs
 
@@ -426,7 +450,7 @@ def refresh_changed_athletes(spark, data_dir) -> DataFrame:
 
 def stream_leaderboard(spark, data_dir) -> DataFrame:
     c = _ctx(spark, data_dir)
-    return streams.stream_leaderboard(spark, table_path(data_dir, "activity_details"), c.band_efforts,
+    return streams.stream_leaderboard(spark, table_path(data_dir, "activity_details"), c.sync.activities, c.band_efforts,
                                       c.landed.name_overrides, scratch_path(spark, "stream-board"))
 
 

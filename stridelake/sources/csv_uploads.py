@@ -40,11 +40,9 @@ def _unquote(f):
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: athlete id, decoded text (byte-order mark dropped) and a rejection reason."""
-    # Decoding is the expensive step; a table read as fewer splits than there are
-    # cores is spread by upload first, so every core decodes some uploads.
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() < cores:
-        uploads = uploads.repartition(cores, "upload_id")
+    # Decoding is the expensive step and payloads differ in size, so uploads are dealt out first.
+    parts = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    uploads = uploads.repartition(parts, "upload_id")
     name = F.lower(F.trim(F.col("athlete_name")))
     raw = F.try_to_binary(F.col("csv_data"), F.lit("base64"))
     text = F.regexp_replace(F.expr("try_validate_utf8(cast(_raw as string))"), "^\ufeff", "")

@@ -6,12 +6,13 @@ partition that readers may be reading. The store's current rows are, per key,
 the version with the greatest ordering columns over all partitions, so a
 batch applied twice, or batches replayed out of order, leave the result
 unchanged. The cost of a batch is proportional to the batch, not the store.
-``compact`` folds the partitions into one when the log grows long.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,22 +76,18 @@ class KeyedStore:
         return self._publish(staged, f"batch={batch_id}")
 
     def upsert_partitioned(self, rows: DataFrame, batch_col: str) -> None:
-        """Write many batches in one job, one partition per value of ``batch_col``.
+        """Add many batches in one job, one partition per value of ``batch_col``.
 
-        Batches already present are left as they are.
+        Versions already stored are left out, so a load that is repeated adds
+        nothing and later records of a batch already written are added to it.
         """
-        done = self.batches()
-        todo = rows.filter(~F.col(batch_col).cast("string").isin(*done)) if done else rows
-        staged = self._incoming()
-        todo.withColumnRenamed(batch_col, "batch").write.partitionBy("batch").parquet(staged)
-        fs, staged_path = _fs(self.spark, staged)
-        fs.mkdirs(_fs(self.spark, self.root)[1])
-        if fs.exists(staged_path):
-            for st in fs.listStatus(staged_path):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("batch="):
-                    self._publish(st.getPath().toString(), name)
-            fs.delete(staged_path, True)
+        todo = rows.withColumnRenamed(batch_col, "batch")
+        log = self.log()
+        if log is not None:
+            known = log.select(*[F.col(c).alias(f"_known_{c}") for c in self.keys + self.order]).distinct()
+            same = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in self.keys + self.order]
+            todo = todo.join(known, reduce(and_, same), "left_anti")
+        todo.repartition("batch").write.mode("append").partitionBy("batch").parquet(self.root)
 
     def batches(self) -> list:
         if not path_exists(self.spark, self.root):
@@ -120,46 +117,3 @@ class KeyedStore:
         if upto is not None:
             log = log.filter(F.col("batch") <= F.lit(upto))
         return latest_per_key(log.drop("batch"), self.keys, self.order)
-
-    def compact(self, batch_id) -> None:
-        """Fold every partition into one new partition holding only the winning versions."""
-        cur = self.current()
-        if cur is not None:
-            self.upsert(cur, batch_id)
-
-
-class SnapshotStore:
-    """Whole snapshots, one folder per batch; the newest committed one is current."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/snapshot={int(batch_id):012d}"
-
-    def ids(self) -> list[int]:
-        if not path_exists(self.spark, self.root):
-            return []
-        fs, p = _fs(self.spark, self.root)
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self.ids()
-
-    def current(self) -> DataFrame | None:
-        ids = self.ids()
-        return self.spark.read.parquet(self.path(ids[-1])) if ids else None
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write snapshot ``batch_id`` unless it exists (a replay); never touches older snapshots."""
-        if self.has(batch_id):
-            return False
-        df.write.mode("overwrite").parquet(self.path(batch_id))
-        return True

@@ -11,7 +11,6 @@ so changed athletes are recomputed from their stored history instead.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from stridelake.operators import quality as qual
 from stridelake.operators.athletes import athlete_names
 from stridelake.operators.records import canonical_efforts, stored_efforts
 from stridelake.operators.trends import weekly_totals
-from stridelake.plans.predictions import ANSWER_COLUMNS, prediction_log_rows, run_predictions
+from stridelake.plans.predictions import ANSWER_COLUMNS, PredictionRun, prediction_log_rows
 from stridelake.plans.process import process_activities
 from stridelake.operators import prediction as P
 from stridelake.sources.activities import (effort_rows, is_recent_run, latest_per_key,
@@ -103,9 +102,13 @@ def _activity_versions(records: DataFrame, recent_only: bool, as_of: _dt.datetim
     return map_activity_records(latest), quarantine
 
 
-def _changed_athletes(batch_rows: DataFrame, store: KeyedStore) -> DataFrame:
-    """Athletes with a row in the batch that is new or newer than the stored one."""
-    old = store.current()
+def _changed_athletes(batch_rows: DataFrame, store: KeyedStore, batch_id: int) -> DataFrame:
+    """Athletes with a row in the batch that is new or newer than in earlier batches.
+
+    The batch's own rows may be in the store already, if a run stopped after
+    writing them; they don't count, so the batch's athletes are still refreshed.
+    """
+    old = store.current(upto=batch_id - 1)
     if old is None:
         return batch_rows.select("athlete_id").distinct()
     prev = old.select(*ACTIVITY_KEY, F.col("fetched_at").alias("_old"))
@@ -156,7 +159,7 @@ def refresh_changed_athletes(spark: SparkSession, source: str, csv_activities: D
         if processed.has_batch(batch_id):
             return
         rows, _ = _activity_versions(batch, True, as_of)
-        changed = _changed_athletes(rows, store)
+        changed = _changed_athletes(rows, store, batch_id)
         store.upsert(rows, batch_id)
         history = store.current().join(changed, "athlete_id", "left_semi").select(*ACTIVITY_COLUMNS)
         processed.write(process_activities(history, current_settings, as_of).processed, changed, batch_id)
@@ -165,14 +168,15 @@ def refresh_changed_athletes(spark: SparkSession, source: str, csv_activities: D
     return processed.current()
 
 
-def stream_leaderboard(spark: SparkSession, source: str, band_efforts: DataFrame,
+def stream_leaderboard(spark: SparkSession, source: str, saved_runs: DataFrame, band_efforts: DataFrame,
                        overrides: DataFrame, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the top-five leaderboard current as detail responses stream in.
 
     Streamed efforts are upserted by (athlete, effort key); the later
-    response, then the faster time, wins. The board is ranked over the whole
-    effort store with the CSV athletes' band efforts.
+    response, then the faster time, wins. The board is ranked over the efforts
+    of ``saved_runs`` (``athlete_id``, ``activity_id``) in the whole store, with
+    the CSV athletes' band efforts.
     """
     schema = spark.read.parquet(source).schema
     store = KeyedStore(spark, f"{root}/efforts", ["athlete_id", "effort_key"], ["fetched_at", "_neg_time"])
@@ -182,6 +186,9 @@ def stream_leaderboard(spark: SparkSession, source: str, band_efforts: DataFrame
 
     run_to_end(stream_source(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint")
     cur = store.current()
+    if cur is None:
+        cur = effort_rows(spark.read.schema(schema).parquet(source)).limit(0).withColumn("_neg_time", -F.col("elapsed_time"))
+    cur = cur.join(saved_runs.select(*ACTIVITY_KEY), ACTIVITY_KEY, "left_semi")
     api = cur.drop("_neg_time", "fetched_at").withColumn("source", F.lit("oauth"))
     canonical = canonical_efforts(stored_efforts(api, band_efforts))
     ids = canonical.select("athlete_id").distinct()
@@ -204,7 +211,7 @@ def stream_weekly_trends(spark: SparkSession, source: str, root: str, as_of: _dt
         if weeks.has_batch(batch_id):
             return
         rows, _ = _activity_versions(batch, True, as_of)
-        changed = _changed_athletes(rows, store)
+        changed = _changed_athletes(rows, store, batch_id)
         store.upsert(rows, batch_id)
         runs = store.current().join(changed, "athlete_id", "left_semi")
         totals = weekly_totals(qual.clean_activities(feat.run_metrics(runs)))
@@ -235,17 +242,13 @@ def stream_prediction_requests(spark: SparkSession, source: str, processed: Data
         known = models.current()
         keys = P.model_keys(P.validate_requests(batch, processed))
         missing = keys if known is None else keys.join(known.select(*P.KEY), P.KEY, "left_anti")
-        fresh = run_predictions(batch.join(missing, "athlete_id", "left_semi"), processed).forests
+        fresh = PredictionRun(batch.join(missing, "athlete_id", "left_semi"), processed).forests
         models.upsert(fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
         forests = models.current().join(keys, P.KEY, "left_semi").drop("_batch")
-        result = run_predictions(batch, processed, forests)
+        result = PredictionRun(batch, processed, forests)
         log.upsert(prediction_log_rows(result, batch).withColumn("_batch", F.lit(batch_id)), batch_id)
         answers.upsert(result.answers.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_to_end(stream_source(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint")
     cur = answers.current()
     return cur.select(*ANSWER_COLUMNS) if cur is not None else None
-
-
-def landed_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")

@@ -25,9 +25,12 @@ def test_daily_fold_equals_ingest_and_replays_are_no_ops(spark, small, tmp_path)
     n_batches = len(store.batches())
     store.upsert_partitioned(rows, "landing_day")
     day = rows.select(F.min("landing_day")).first()[0]
-    assert not store.upsert(rows.filter(F.col("landing_day") == day).drop("landing_day"), str(day))
+    assert store.log().count() == rows.count()
+    late = rows.filter(F.col("landing_day") == day).limit(1).withColumn("activity_id", F.lit(-1).cast("bigint"))
+    store.upsert_partitioned(late, "landing_day")
+    assert store.current().filter("activity_id = -1").count() == 1
     assert len(store.batches()) == n_batches
-    assert _rows(store.current().select(*cols)) == folded
+    assert _rows(store.current().filter("activity_id <> -1").select(*cols)) == folded
 
 
 def test_out_of_order_batches_keep_the_latest_version(spark, tmp_path):

@@ -5,20 +5,18 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import _norm
 from landing import split_by_month
 from stridelake import queries as Q
 from stridelake.operators import features as feat
-from stridelake.operators import leaderboard as lb
 from stridelake.operators import quality as qual
-from stridelake.operators.athletes import athlete_names, merge_athlete_settings
-from stridelake.operators.records import canonical_efforts, stored_efforts
+from stridelake.operators.athletes import merge_athlete_settings
 from stridelake.operators.trends import weekly_totals
-from stridelake.plans.process import band_best_efforts, process_activities
+from stridelake.plans.process import band_best_efforts
 from stridelake.context import RunContext
-from stridelake.sources.activities import ingest_best_efforts
 from stridelake.sources.csv_uploads import ingest_activities_csv
 from stridelake.streaming import jobs
 
@@ -62,9 +60,8 @@ def test_stream_leaderboard_equals_batch(spark, small, tmp_path):
     ctx = RunContext(spark, small, checkpoint=False)
     bands = band_best_efforts(ctx.processed)
     overrides = ctx.landed.name_overrides
-    got = jobs.stream_leaderboard(spark, landing, bands, overrides, str(tmp_path / "board"), max_files_per_trigger=3)
-    canonical = canonical_efforts(stored_efforts(ingest_best_efforts(ctx.landed.activity_details), bands))
-    want = lb.leaderboard(lb.union_efforts(canonical, athlete_names(canonical.select("athlete_id").distinct(), overrides)))
+    got = jobs.stream_leaderboard(spark, landing, ctx.sync.activities, bands, overrides, str(tmp_path / "board"), max_files_per_trigger=3)
+    want = Q.leaderboard(spark, small)
     assert _rows(got, want.columns) == _rows(want)
 
 
@@ -97,3 +94,29 @@ def test_stream_predictions_log_each_answer_once(spark, small, tmp_path):
     answered = want.filter(F.col("error").isNull()).count()
     assert log.count() == answered
     assert log.select("request_id").distinct().count() == answered
+
+
+@pytest.mark.parametrize("name", ["weeks", "processed"])
+def test_a_run_stopped_between_its_writes_loses_nothing(spark, small, tmp_path, monkeypatch, name):
+    """The first run dies after it has stored the batch's runs, before it writes what follows from them."""
+    ctx, root, source = RunContext(spark, small), str(tmp_path / name), f"{small}/api_activities.parquet"
+    none = ctx.csv[0].limit(0)
+
+    def run():
+        if name == "weeks":
+            return jobs.stream_weekly_trends(spark, source, root)
+        return jobs.refresh_changed_athletes(spark, source, none, ctx.settings, root)
+
+    write = jobs.AthleteVersions.write
+
+    def stopped(self, rows, athletes, batch_id):
+        if batch_id >= 0:
+            raise RuntimeError("stopped")
+        write(self, rows, athletes, batch_id)
+
+    monkeypatch.setattr(jobs.AthleteVersions, "write", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.undo()
+    again, root = run(), f"{root}-whole"
+    assert again.count() > 0 and _rows(again, sorted(again.columns)) == _rows(run(), sorted(again.columns))
