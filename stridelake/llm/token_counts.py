@@ -24,10 +24,9 @@ CHUNK_DOCS, CHUNK_CHARS = 1 << 16, 24 << 20
 #: The rows of a piece found this often in a chunk are spread over all tasks instead of meeting in one.
 FREQUENT = 1000
 
-_PIECES = pa.schema([("piece", pa.string()), ("chunk", pa.int64()), ("spread", pa.int64()), ("places", pa.binary()),
-                     ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_bytes", pa.int64())])))])
+#: ``docs`` packs id, bytes and whether there is an id for each document: Spark measures list columns anew for every row.
+_PIECES = pa.schema([("piece", pa.string()), ("chunk", pa.int64()), ("spread", pa.int64()), ("places", pa.binary()), ("docs", pa.binary())])
 _SUMS = pa.schema([("chunk", pa.int64()), ("places", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64())), _PIECES.field("docs")])
-_DOCS = "array<struct<doc_id:bigint,n_bytes:bigint>>"
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +40,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.repeat(np.arange(len(docs), dtype=np.uint16), [len(x) for x in codes])[np.argsort(code, kind="stable")]
         often = np.bincount(code, minlength=len(vocabulary))
         ends, names = np.concatenate(([0], np.cumsum(often))), list(vocabulary)
-        yield pa.RecordBatch.from_pylist([{"chunk": chunk, "spread": chunk, "docs": docs}], schema=_PIECES)
+        yield pa.RecordBatch.from_pylist([{"chunk": chunk, "spread": chunk, "docs": np.array(docs, np.int64).tobytes()}], schema=_PIECES)
         for a in range(0, len(names), 50_000):
             own, at = names[a:a + 50_000], ends[a:a + 50_001]
             places = pa.Array.from_buffers(pa.binary(), len(own), [
@@ -52,7 +51,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for key, size, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "n_bytes", "text"))):
-            docs.append({"doc_id": key, "n_bytes": size})
+            docs.append((key or 0, size, key is not None))
             codes.append(np.fromiter(map(vocabulary.__getitem__, pieces(text)), np.int32))
             chars += len(text)
             if chars >= CHUNK_CHARS or len(docs) == CHUNK_DOCS:
@@ -100,14 +99,15 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     docs, total = None, np.zeros(0, np.int64)
 
     def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*docs.flatten(), pa.array(total)], ["doc_id", "n_bytes", "n_tokens"])
+        return pa.RecordBatch.from_arrays([pa.array(docs[:, 0], mask=docs[:, 2] == 0), pa.array(docs[:, 1]), pa.array(total)],
+                                          ["doc_id", "n_bytes", "n_tokens"])
 
     for batch in batches:
         for k in range(batch.num_rows):
             if batch.column("docs")[k].is_valid:
                 if docs is not None:
                     yield done()
-                docs = batch.column("docs")[k].values
+                docs = np.frombuffer(batch.column("docs")[k].as_py(), np.int64).reshape(-1, 3)
                 total = np.zeros(len(docs), np.int64)
             else:
                 at, n = (batch.column(c)[k].values.to_numpy() for c in ("places", "tokens"))
@@ -128,9 +128,9 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = LIMIT, doc_id: st
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     met = (docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "text")
-           .mapInArrow(_occurrences, f"piece string, chunk bigint, spread bigint, places binary, docs {_DOCS}")
+           .mapInArrow(_occurrences, "piece string, chunk bigint, spread bigint, places binary, docs binary")
            .repartition("piece", "spread").sortWithinPartitions("chunk"))
-    sums = met.mapInArrow(_products(tokenizer), f"chunk bigint, places array<bigint>, tokens array<bigint>, docs {_DOCS}")
+    sums = met.mapInArrow(_products(tokenizer), "chunk bigint, places array<bigint>, tokens array<bigint>, docs binary")
     return (sums.repartition("chunk").sortWithinPartitions("chunk", F.col("docs").isNull())
             .mapInArrow(_totals, "doc_id bigint, n_bytes bigint, n_tokens bigint")
             .withColumn("over_limit", F.col("n_tokens") > limit))
