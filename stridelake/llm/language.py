@@ -19,7 +19,7 @@ from stridelake.llm.utf8 import column_bytes, runs
 
 UNKNOWN = "und"
 #: Labelled documents read for each language (those with the lowest hashes of their text), and the characters taken of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 120, 600
+SAMPLE_DOCS, SAMPLE_CHARS = 60, 600
 #: Bytes read at once from one place; many places are read side by side.
 STRIDE = 128
 #: How sharply the difference in phrases turns into a score.
@@ -102,6 +102,16 @@ class Languages:
     tables: list[np.ndarray]
     usual: np.ndarray
 
+    def __getstate__(self) -> tuple:
+        """Only the steps that exist travel to the workers; the tables are a hundred times as large."""
+        return self.names, [(len(t), at := np.flatnonzero(t >= 0).astype(np.int32), t.ravel()[at]) for t in self.tables], self.usual
+
+    def __setstate__(self, state: tuple) -> None:
+        self.names, steps, self.usual = state
+        self.tables = [np.full((n, SIGNS), -1, np.int32) for n, _, _ in steps]
+        for table, (_, at, to) in zip(self.tables, steps):
+            table.ravel()[at] = to
+
     def costs(self, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Normalised phrases per sign by document and language; NaN where a document has no letters."""
         signs = [squeeze(text[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
