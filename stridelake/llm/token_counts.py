@@ -69,7 +69,7 @@ def _products(tokenizer: str):
 
         def tokens(piece: str) -> int:
             if piece not in known:
-                known[piece] = len(encoder.encode(piece, add_special_tokens=False))
+                known[piece] = len(encoder.encoded(piece)) // 4
             return known[piece]
 
         for batch in batches:

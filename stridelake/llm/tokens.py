@@ -19,20 +19,44 @@ pieces = PIECE.findall
 #: Pieces whose ids a worker keeps; beyond that it starts anew.
 KEEP = 700_000
 
+#: Latin letters, all of them of the Unicode property Letter, and ASCII signs that are neither letter, digit nor blank.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+#: A byte-level tokenizer never merges across these places: between a word and a sign, and after a line end before a word.
+PARTS = re.compile(f"(?<=[{LETTERS}0-9])(?=[{SIGNS}])|(?<=\\A\n)(?=[{LETTERS}])")
+WORD = re.compile(f" ?[{LETTERS}]+")
+#: Byte-level vocabularies write bytes that don't show as the characters from 256 on, in their order.
+_HIDDEN = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class PieceIds(dict):
     """Ids of each piece of text as little-endian 32-bit numbers; an absent piece is encoded when asked for."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self.encode = tokenizer.encode
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"\Z.")
+        cut = tokenizer.pre_tokenizer
+        self.plain = (tokenizer.normalizer is None and isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex
+                      and not cut.add_prefix_space)
+
+    def encoded(self, piece: str) -> bytes:
+        """The ids of a piece. Single words go straight to the tokenizer's merges, which takes half the time."""
+        if self.plain and not self.added.search(piece):
+            if WORD.fullmatch(piece):
+                shown = piece.encode().decode("latin-1").translate(_HIDDEN)
+                return np.array([t.id for t in self.merge(shown)], "<u4").tobytes()
+            parts = PARTS.split(piece)
+            if len(parts) > 1:
+                return b"".join([self.encoded(x) if WORD.fullmatch(x) else self[x] for x in parts])
+        return np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[piece] = self.encoded(piece)
         return ids
 
     def ids(self, text: str) -> bytes:

@@ -29,6 +29,14 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
         assert np.frombuffer(own.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_mixed_pieces_give_the_ids_of_whole_texts(tokenizer):
+    library, own = Tokenizer.from_file(tokenizer), PieceIds(tokenizer)
+    parts = ["a", "Zé", "ß", "ɏ", "×", "7²", "漢", "😀", "\u0301", " ", "\n", "\n\n", "'", "'ll", "n't", "-_", "<|", "|>", "<|endoftext|>", " the", "\x00", "\xad"]
+    for chosen in np.random.default_rng(5).choice(parts, (20_000, 6)):
+        text = "".join(chosen)
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_written_tokens_read_back(docs, rows, tokenizer, tmp_path):
     write_tokens(docs, str(tmp_path / "tokens"), tokenizer)
     found = sorted(token_index(docs.sparkSession, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
