@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from stridelake.constants import AS_OF
 from stridelake.operators.athletes import athlete_names, merge_athlete_settings
 from stridelake.operators.features import recency_weights, run_metrics
-from stridelake.operators.records import canonical_efforts, stored_efforts
+from stridelake.operators.progression import record_progression
+from stridelake.operators.records import canonical_efforts, label_of, runs_in_band, stored_efforts
 from stridelake.operators.leaderboard import union_efforts
 from stridelake.plans.predictions import PredictionRun
 from stridelake.plans.process import ProcessResult, band_best_efforts, process_activities
@@ -81,11 +82,23 @@ class RunContext:
 
     @cached_property
     def band_efforts(self) -> DataFrame:
-        """Best efforts of CSV athletes. Only their histories are processed, unless all are already."""
+        """Best efforts of CSV athletes."""
+        return band_best_efforts(self.processed_csv)
+
+    @cached_property
+    def processed_csv(self) -> DataFrame:
+        """A processed store that holds all CSV athletes. Only their histories are processed, unless all are already."""
         if "processed" in self.__dict__:
-            return band_best_efforts(self.processed)
+            return self.processed
         own = self.activities.filter(F.col("athlete_id").startswith("csv_"))
-        return self._keep(band_best_efforts(process_activities(own, self.settings, self.as_of).processed))
+        return self._keep(process_activities(own, self.settings, self.as_of).processed)
+
+    @cached_property
+    def progression(self) -> DataFrame:
+        """Records as they were broken: recorded efforts of API athletes, whole runs of CSV athletes."""
+        columns = ["athlete_id", "label", "activity_id", "start_date_local", "elapsed_time"]
+        recorded = self.best_efforts.withColumn("label", label_of(F.col("effort_name"))).filter("label is not null")
+        return record_progression(recorded.select(*columns).unionByName(runs_in_band(self.processed_csv).select(*columns)))
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -78,16 +78,20 @@ def best_recorded_efforts(canonical: DataFrame) -> DataFrame:
         F.col("b.start_date_local").alias("start_date_local"))
 
 
-def best_efforts_in_band(processed: DataFrame) -> DataFrame:
-    """For CSV athletes: the fastest whole run within 5% of each standard distance."""
+def runs_in_band(processed: DataFrame) -> DataFrame:
+    """For CSV athletes: every whole run within 5% of a standard distance, with its ``label``."""
     runs = processed.filter(F.col("athlete_id").startswith("csv_") & (F.col("elapsed_time") > 0)
                             & F.col("distance").isNotNull())
     lo, hi = 1.0 - BAND_TOLERANCE, 1.0 + BAND_TOLERANCE
     matched = F.filter(_targets(BAND_TARGETS),
                        lambda t: (F.col("distance") >= t["target"] * lo) & (F.col("distance") <= t["target"] * hi))
-    rows = runs.select("athlete_id", "activity_id", "distance", "elapsed_time", "moving_time",
-                       "start_date_local", F.explode(matched).alias("t"))
-    best = rows.groupBy("athlete_id", F.col("t.label").alias("effort_name")).agg(F.min_by(
+    return runs.select("athlete_id", "activity_id", "distance", "elapsed_time", "moving_time",
+                       "start_date_local", F.explode(matched).alias("t")).withColumn("label", F.col("t.label")).drop("t")
+
+
+def best_efforts_in_band(processed: DataFrame) -> DataFrame:
+    """For CSV athletes: the fastest whole run within 5% of each standard distance."""
+    best = runs_in_band(processed).groupBy("athlete_id", F.col("label").alias("effort_name")).agg(F.min_by(
         F.struct("distance", "elapsed_time", "moving_time", "start_date_local"),
         F.struct("elapsed_time", F.coalesce("start_date_local", _latest()), "activity_id")).alias("b"))
     return best.select(

@@ -60,25 +60,34 @@ def load_context(load: DataFrame, chronic_weeks: int = CHRONIC_WEEKS,
                       F.col("avg_run_days").cast("double").alias("avg_run_days"), "weeks_used")
 
 
-def weekly_target(context: DataFrame) -> DataFrame:
-    """Progression factor from the load ratio and the clamped target km."""
+def with_target(context: DataFrame) -> DataFrame:
+    """Adds the progression factor from the load ratio and the clamped target km."""
     factor = (F.when((F.col("acute_km") == 0) & (F.col("chronic_km") > 0), 0.6)
               .when(F.col("ratio") > 1.3, 0.9).when(F.col("ratio") < 0.8, 1.08).otherwise(1.03))
     base = F.col("base_km")
     target = F.least(F.greatest(base * F.col("factor"), base * 0.5), base * 1.3)
-    return context.withColumn("factor", factor).select(
-        "athlete_id", "factor", round_even(target, 1).alias("target_km"))
+    return context.withColumn("factor", factor).withColumn("target_km", round_even(target, 1))
 
 
-def run_day_pattern(context: DataFrame) -> DataFrame:
-    """Planned run days (rounded half-even, kept within 3-5) and which weekdays they are."""
+def weekly_target(context: DataFrame) -> DataFrame:
+    """Progression factor and target km of next week per athlete."""
+    return with_target(context).select("athlete_id", "factor", "target_km")
+
+
+def with_run_days(context: DataFrame) -> DataFrame:
+    """Adds the planned run days (rounded half-even, kept within 3-5) and which weekdays they are."""
     planned = F.least(F.greatest(round_even("avg_run_days", 0), F.lit(3.0)), F.lit(5.0)).cast("int")
     patterns = F.create_map(*[x for k, days in RUN_DAY_PATTERNS.items()
                               for x in (F.lit(k), F.array(*[F.lit(d) for d in days]))])
-    return context.select("athlete_id", planned.alias("planned_run_days")) \
+    return context.withColumn("planned_run_days", planned) \
         .withColumn("run_days", F.element_at(patterns, F.col("planned_run_days")))
 
 
+def run_day_pattern(context: DataFrame) -> DataFrame:
+    """Planned run days of next week per athlete and which weekdays they are."""
+    return with_run_days(context).select("athlete_id", "planned_run_days", "run_days")
+
+
 def _template():
     return F.array(*[F.struct(F.lit(i).alias("offset"), F.lit(day).alias("day"),
                               F.lit(kind).alias("type"), F.lit(intensity).alias("intensity"),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.context import RunContext
+from stridelake.operators import accuracy as acc
+from stridelake.operators import adherence as adh
 from stridelake.operators import athletes as ath
 from stridelake.operators import features as feat
 from stridelake.operators import leaderboard as lb
@@ -228,6 +230,11 @@ def personal_records(spark, data_dir) -> DataFrame:
     return plan_reports.records_of(c.processed, c.canonical).drop("_order")
 
 
+def record_progression(spark, data_dir) -> DataFrame:
+    """When each athlete broke their own record at each standard distance, and by how much."""
+    return _ctx(spark, data_dir).progression
+
+
 def athlete_stats(spark, data_dir) -> DataFrame:
     return rep.athlete_stats(_ctx(spark, data_dir).processed)
 
@@ -354,6 +361,19 @@ def training_plan(spark, data_dir) -> DataFrame:
     return plan_reports.next_week_plan(_ctx(spark, data_dir).processed)
 
 
+def plan_adherence(spark, data_dir) -> DataFrame:
+    """What athletes ran each past week against the plan their history up to then would have given."""
+    processed = _ctx(spark, data_dir).processed
+    return adh.plan_adherence(processed, tr.weekly_load(processed))
+
+
+def weekly_digest(spark, data_dir) -> DataFrame:
+    """The last full week of every athlete: distance against plan and the week before, and new records."""
+    c = _ctx(spark, data_dir)
+    load = tr.weekly_load(c.processed)
+    return adh.weekly_digest(c.processed, adh.plan_adherence(c.processed, load), load, c.progression)
+
+
 # Pace prediction ---------------------------------------------------------------
 
 def validate_requests(spark, data_dir) -> DataFrame:
@@ -411,6 +431,14 @@ def pace_predictions(spark, data_dir) -> DataFrame:
     return run.answers.select(*ANSWER_COLUMNS)
 
 
+def prediction_accuracy(spark, data_dir) -> DataFrame:
+    """Logged predictions against the athlete's later runs; writes the monthly error summary too."""
+    c = _ctx(spark, data_dir)
+    found = _stored(spark, "accuracy", predictions=acc.prediction_accuracy(c.landed.prediction_log, c.processed))["predictions"]
+    _stored(spark, "accuracy", months=acc.monthly_errors(found))
+    return found
+
+
 # Stores, export and incremental jobs -------------------------------------------
 
 def upsert_by_key(spark, data_dir) -> DataFrame:
