@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stridelake.llm.utf8 import column_bytes, runs
 
 UNKNOWN = "und"
-#: Labelled documents read for each language (those with the lowest hashes of their text), and the characters taken of each.
+#: Different labelled texts read for each language (those with the lowest hashes), and the characters taken of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 60, 600
 #: Bytes read at once from one place; many places are read side by side.
 STRIDE = 128
@@ -145,11 +145,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Languages:
 
     Of each language ``SAMPLE_DOCS`` documents are read and ``SAMPLE_CHARS``
     characters of each, so what reaches the driver doesn't grow with the corpus.
+    Copies count once: no text takes two places or is both learnt and held back.
     """
-    first = Window.partitionBy("lang").orderBy("order", "text")
-    rows = (docs.select(F.col(lang).alias("lang"), F.substring(F.col(text), 1, SAMPLE_CHARS).alias("text"), F.xxhash64(F.col(text)).alias("order"))
-            .where("lang is not null and text rlike '\\\\p{L}'").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS)
-            .select("lang", "text", "n").collect())
+    first = Window.partitionBy("lang").orderBy("hash")
+    read = (docs.select(F.col(lang).alias("lang"), F.substring(F.col(text), 1, SAMPLE_CHARS).alias("text"))
+            .where("lang is not null and text rlike '\\\\p{L}'").withColumn("hash", F.xxhash64("text")))
+    # Only hashes are ranked, so the texts of the corpus are not shuffled.
+    chosen = read.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS)
+    rows = read.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.n)):
         samples.setdefault(r.lang, []).append(r.text)

@@ -49,6 +49,13 @@ def test_language_of_unseen_text(spark, none):
     assert language.languages(none, language.train(none.withColumn("lang", F.lit("aa")))).collect() == []
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    texts = spark.createDataFrame([(prose(k, 40), "aa") for k in range(8)], "text string, lang string")
+    copied = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    once, often = language.train(texts), language.train(copied)
+    assert np.array_equal(once.tables[0], often.tables[0]) and once.usual == often.usual
+
+
 def test_benchmark_overlap_finds_windows_and_short_items(spark, docs, none):
     item = prose(50, 25)
     bench = spark.createDataFrame([(1, item), (2, "Short Item!"), (3, None), (4, "?"), (None, item)], "item_id bigint, text string")
