@@ -5,8 +5,9 @@ get equal pseudonyms in every document, different values different ones, and a
 card number still passes its check. Everything is built from Spark's own functions.
 
 Found and validated: payment card numbers (13 to 19 digits that pass the Luhn
-check), phone numbers with a country code, social security numbers, IPv4
-addresses, dates, e-mail addresses (their local part) and hexadecimal secrets.
+check), phone numbers with a country code or in national groups, social security
+numbers, IPv4 addresses, dates, e-mail addresses (their local part) and
+hexadecimal secrets.
 """
 
 from __future__ import annotations
@@ -14,19 +15,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 _OPEN, _SHUT = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-CARD = r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,19})"
+CARD = r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+#: Other groupings behind a country code: 9 to 15 digits in all.
+ABROAD = r"\+[1-9](?:\)?[ ./-]?\(?\d){8,14}"
+#: Ten digits in groups of 3, 3 and 4, with or without the long-distance 1.
+TEN_DIGITS = r"(?<!\d[.-])(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+#: Five pairs of digits, or an area code that starts with 0 and is set apart from the rest: 9 to 11 digits in all.
+PAIRS = r"(?<!\d[.-])0[1-9](?:[ .-]\d\d){4}"
+AREA_CODE = r"(?<!\d[.-])(?=0\d{1,4}[) ./-])0[1-9](?:\)?[ ./-]?\d){7,9}"
+#: What a phone number keeps: the country code, the long-distance 1, or the 0 of an area code.
+DIALLED = r"^(?:\+\d{1,3}(?=\D|\d{10}$)|1[ .-]|0(?!\d\d\D\d{3}\D\d{4}$))"
 SSN = r"\d{3}-\d{2}-\d{4}"
 IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST = r"\d{2}[./]\d{2}[./]\d{4}"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9.-]{1,250}\.[A-Za-z]{2,24}"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
-FOUND = f"{_OPEN}(?:{EMAIL}|{SECRET}|{CARD}|{SSN}|{IPV4}|{ISO_DATE}|{DAY_FIRST}){_SHUT}|{PHONE}(?!\\d)"
+FOUND = f"{_OPEN}(?:{EMAIL}|{SECRET}|{CARD}|{SSN}|{PAIRS}|{IPV4}|{ISO_DATE}|{DAY_FIRST}|{TEN_DIGITS}|{AREA_CODE}|{ABROAD}){_SHUT}|{PHONE}(?!\\d)"
 
 ROUNDS = 8
 #: Dates are permuted within the 400 years from here, which have 189 * 773 days.
 FIRST_DATE, DATE_LEFT, DATE_RIGHT = "1800-01-01", 189, 773
+#: Of these, 9 * 9833 lie behind the 12th of their month, in 4,800 months.
+LATE_LEFT, LATE_RIGHT, MONTHS = 9, 9833, 4800
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -110,19 +122,37 @@ def _date(value: Column, key: str, form: str) -> Column:
     return F.when(day.between(0, DATE_LEFT * DATE_RIGHT - 1), text).otherwise(value)
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """A date that can only be read as month/day, permuted among such dates, so that none meets the pseudonym of a day/month date."""
+    first = F.lit(FIRST_DATE).cast("date")
+    date = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+    # Late days are numbered through: the twelve early ones of each month up to the date's own don't count.
+    place = F.datediff(date, first) - 12 * ((F.year(date) - F.year(first)) * 12 + F.month(date))
+    new = _permute_number(F.floor(place / LATE_RIGHT), place % LATE_RIGHT, LATE_LEFT, LATE_RIGHT, key, "month first")
+
+    def text(n: Column) -> Column:
+        about = F.floor(n * MONTHS / (LATE_LEFT * LATE_RIGHT)).cast("int")
+        begun = F.filter(F.sequence(about - 1, about + 1), lambda m: F.datediff(F.add_months(first, m), first) - 12 * m <= n)
+        return F.date_format(F.date_add(first, (n + 12 * (F.array_max(begun) + 1)).cast("int")), "MM/dd/yyyy")
+
+    made = F.transform(F.transform(F.array(new), lambda n: n["l"] * LATE_RIGHT + n["r"]), text)[0]
+    return F.when((F.dayofmonth(date) > 12) & place.between(0, LATE_LEFT * LATE_RIGHT - 1), made).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its format's check stays as it is."""
     is_ = lambda pattern: value.rlike(f"^(?:{pattern})$")
     local = F.split_part(value, F.lit("@"), F.lit(1))
     return (F.when(value.contains("@"), F.concat(_permute_text(local, key, "email"), F.substring(value, F.length(local) + 1, F.length(value))))
-            .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D|\d{10}$)", 0), _permute_text(
-                F.regexp_replace(value, r"^\+\d{1,3}(?=\D|\d{10}$)", ""), key, "phone")))
             .when(is_(CARD), _card(value, key))
             .when(is_(SSN), _permute_text(value, key, "ssn"))
             .when(is_(IPV4), _address(value, key))
             .when(is_(ISO_DATE), _date(value, key, "yyyy-MM-dd"))
             .when(is_(r"\d\d\.\d\d\.\d{4}"), _date(value, key, "dd.MM.yyyy"))
-            .when(is_(r"\d\d/\d\d/\d{4}"), _date(value, key, "dd/MM/yyyy"))
+            .when(is_(r"\d\d/(?:0\d|1[0-2])/\d{4}"), _date(value, key, "dd/MM/yyyy"))
+            .when(is_(r"\d\d/\d\d/\d{4}"), _month_first(value, key))
+            .when(value.startswith("+") | is_(TEN_DIGITS) | is_(AREA_CODE), F.concat(
+                F.regexp_extract(value, DIALLED, 0), _permute_text(F.regexp_replace(value, DIALLED, ""), key, "phone")))
             .when(is_(SECRET), _permute_text(value, key, "secret", 6)).otherwise(value))
 
 

@@ -106,3 +106,26 @@ def test_dates_are_permuted(spark):
     dates = spark.sql("select explode(sequence(date'1999-01-01', date'2001-12-31')) as d").select(F.col("d").cast("string").alias("text"))
     found = [r.text for r in pseudonymize(dates, "key").collect()]
     assert len(set(found)) == len(found) == 1096
+
+
+def test_phone_and_card_groupings_are_found(spark):
+    # All numbers are made up for this test.
+    numbers = ["(555) 123-4567", "555-123-4567", "1-555-123-4567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+33123456789",
+               "01 23 45 67 89", "01.23.45.67.89", "020 7946 0958", "(020) 7946 0958", "030/1234567", "3782 822463 10005", "3782-822463-10005", "+1 (521) 555-2373"]
+    others = ["01.13.2020 12", "12 345 678", "0.123 0.456 0.789", "3782 822463 10006", "978-0-306-40615-7", "+10 000 000"]
+    table = spark.createDataFrame([(k, f"see ({t}), or {t}.") for k, t in enumerate(numbers)] + [(100 + k, t) for k, t in enumerate(others)], "doc_id int, text string")
+    new = {r.doc_id: r for r in pseudonymize(table, "key", changed="n").collect()}
+    for k, t in enumerate(numbers):
+        a, b = re.fullmatch(r"see \((.*)\), or (.*)\.", new[k].text).groups()
+        assert a == b != t and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", t) and new[k].n == 2, (t, new[k].text)
+    assert luhn(new[12].text[5:22]) and new[5].text.startswith("see (+33 ") and new[7].text.startswith("see (0")
+    assert [new[100 + k].text for k in range(len(others))] == others
+
+
+def test_month_first_dates_are_permuted_apart_from_day_first_ones(spark):
+    dates = spark.sql("select explode(sequence(date'1800-01-01', date'1803-12-31')) d union all select explode(sequence(date'2196-01-01', date'2199-12-31'))")
+    texts = dates.select(F.date_format("d", "dd/MM/yyyy").alias("text")).union(dates.where("day(d) > 12").select(F.date_format("d", "MM/dd/yyyy")))
+    found = pseudonymize(texts, "key", changed="n").collect()
+    assert len({r.text for r in found}) == len(found) == texts.count() and sum(r.n for r in found) >= len(found) - 2
+    assert all(re.fullmatch(r"\d\d/\d\d/\d{4}", r.text) for r in found)
+    assert pseudonymize(spark.createDataFrame([("13/13/2020 02/30/2020",)], "text string"), "key").first().text == "13/13/2020 02/30/2020"
