@@ -15,6 +15,8 @@ bucket of their anchor's 16-gram:
    their suffixes sorted by bucket-pointer refinement (``window_buckets``): the
    initial 8-gram buckets are refined by sorting on the bucket numbers of later
    offsets, and each pass sorts by the numbers the last one gave.
+3. A 16-gram with very many different contexts would fill one task. Its windows
+   are dealt out one by one instead, by a hash of all their bytes.
 
 Copies within one task are settled before the shuffle, so a passage found in a
 third of all documents reaches its bucket once from each task.
@@ -37,6 +39,8 @@ WINDOW = 100
 GRAM = 16
 #: Anchors gathered in a task before their copies are settled and they are sent on.
 FLUSH = 1 << 20
+#: Different contexts of one 16-gram that are compared in one task, at most.
+CROWD = 1 << 12
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -45,7 +49,7 @@ _LOW = np.uint64(0x00000000FFFFFFFF)
 
 _ANCHORS = ("part int, copy boolean, doc array<bigint>, body array<int>, first array<int>, "
             "more array<smallint>, gram array<bigint>, context array<bigint>")
-_FOUND = "doc bigint, body int, first int, more smallint, gram bigint"
+_FOUND = "doc bigint, body int, first int, more smallint, gram bigint, crowded boolean"
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -147,37 +151,43 @@ def _find_anchors(parts: int):
     return task
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part: ranges of windows that are copies (gram null) and contexts that still need their text compared."""
+def _settle(crowd: int):
+    """Per part: ranges of windows that are copies (gram null) and contexts that still need their text compared.
 
+    Contexts are ``crowded`` where more than ``crowd`` different ones share a 16-gram.
+    """
     def settled(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         doc, body, first, more, gram, context = (np.concatenate(x) for x in zip(*rows))
         at, copy = _later(gram, context, order=(doc, body, first))
         g = gram[at]
         new = np.concatenate(([True], g[1:] != g[:-1]))
         bucket = np.cumsum(new) - 1
-        several = np.bincount(bucket, ~copy)[bucket] > 1
-        keep = copy | several
-        at, copy = at[keep], copy[keep]
+        different = np.bincount(bucket, ~copy)[bucket]
+        keep = copy | (different > 1)
+        at, copy, crowded = at[keep], copy[keep], (different > crowd)[keep]
         return pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (doc, body, first, more)),
-                                           pa.array(gram[at], mask=copy)], ["doc", "body", "first", "more", "gram"])
+                                           pa.array(gram[at], mask=copy), pa.array(crowded & ~copy)],
+                                          ["doc", "body", "first", "more", "gram", "crowded"])
 
-    part, rows = None, []
-    for batch in batches:
-        columns = [batch.column(k) for k in ("doc", "body", "first", "more", "gram", "context")]
-        for k, (p, copy) in enumerate(zip(batch.column("part").to_pylist(), batch.column("copy").to_pylist())):
-            own = tuple(c[k].values.to_numpy(zero_copy_only=False) for c in columns)
-            if copy:
-                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in own[:4]), pa.nulls(len(own[0]), pa.int64())],
-                                                 ["doc", "body", "first", "more", "gram"])
-                continue
-            if p != part and rows:
-                yield settled(rows)
-                rows = []
-            part = p
-            rows.append(own)
-    if rows:
-        yield settled(rows)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = None, []
+        for batch in batches:
+            columns = [batch.column(k) for k in ("doc", "body", "first", "more", "gram", "context")]
+            for k, (p, copy) in enumerate(zip(batch.column("part").to_pylist(), batch.column("copy").to_pylist())):
+                own = tuple(c[k].values.to_numpy(zero_copy_only=False) for c in columns)
+                if copy:
+                    yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in own[:4]), pa.nulls(len(own[0]), pa.int64()), pa.array(np.zeros(len(own[0]), bool))],
+                                                     ["doc", "body", "first", "more", "gram", "crowded"])
+                    continue
+                if p != part and rows:
+                    yield settled(rows)
+                    rows = []
+                part = p
+                rows.append(own)
+        if rows:
+            yield settled(rows)
+
+    return task
 
 
 def window_buckets(text: np.ndarray, depth: int = WINDOW) -> np.ndarray:
@@ -222,6 +232,33 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["doc", "body", "first", "gram", "context"])
 
 
+def _find_windows(parts: int):
+    """Sends each window of the open contexts as a context of its own, so that only equal windows meet."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = [], 0
+        for batch in batches:
+            text, offsets = column_bytes(batch.column("text"))
+            doc, body = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("doc", "body"))
+            open_ = batch.column("open")
+            rows = np.repeat(np.arange(batch.num_rows), open_.value_lengths().to_numpy(zero_copy_only=False))
+            firsts, more, _ = (x.to_numpy(zero_copy_only=False) for x in open_.flatten().flatten())
+            data, digest = memoryview(np.ascontiguousarray(text)), xxhash.xxh3_128_digest
+            for i in range(0, len(rows), 5_000):
+                count = more[i:i + 5_000].astype(np.int64) + 1
+                row = np.repeat(rows[i:i + 5_000], count)
+                first = np.repeat(firsts[i:i + 5_000] - (np.cumsum(count) - count), count) + np.arange(len(row))
+                hashes = np.frombuffer(b"".join(digest(data[a:a + WINDOW]) for a in (offsets[row] + first).tolist()), np.int64)
+                found.append((doc[row], body[row], first.astype(np.int32), np.zeros(len(row), np.int16), hashes[::2], hashes[1::2]))
+                n += len(row)
+                if n >= FLUSH:
+                    yield _send(found, parts)
+                    found, n = [], 0
+        if found:
+            yield _send(found, parts)
+
+    return task
+
+
 def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Contexts sorted by gram: ranges of their windows that also start earlier."""
 
@@ -297,7 +334,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "spans", "kept_sha256"])
 
 
-def repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """Per document the byte spans to remove because each of their 100-byte strings also starts earlier.
 
     "Earlier" means in a document with a smaller id, or before it in the same
@@ -308,23 +345,31 @@ def repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Null text counts as empty. A null id comes before all others. Rows that
     repeat an id and text are one document and all get its result; of different
     texts under one id, the one with the smaller hash comes first. Other columns
-    are ignored; an empty table gives an empty result.
+    are ignored; an empty table gives an empty result. ``crowd`` shares out the
+    work and doesn't change the result.
     """
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lowest = F.lit(-(1 << 63)).cast("bigint")
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Both joins below take the same four columns, so Spark shuffles the texts once.
+    # All joins below take the same four columns, so Spark shuffles the texts once.
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc"), F.hash("text").alias("body"), "text")
     sent = keyed.select("doc", "body", "text").mapInArrow(_find_anchors(parts), _ANCHORS)
-    found = materialize(sent.repartition("part").sortWithinPartitions("part").mapInArrow(_settle, _FOUND), "repeats")
-    opened = (found.where("gram is not null").groupBy("doc", "body")
-              .agg(F.collect_list(F.struct("first", "more", "gram")).alias("open")))
-    compared = (keyed.join(opened, ["doc", "body"]).select("doc_id", "doc", "body", "text", "open")
+
+    def settled(sent: DataFrame) -> DataFrame:
+        return sent.repartition("part").sortWithinPartitions("part").mapInArrow(_settle(crowd), _FOUND)
+
+    def opened(contexts: DataFrame) -> DataFrame:
+        by_text = contexts.groupBy("doc", "body").agg(F.collect_list(F.struct("first", "more", "gram")).alias("open"))
+        return keyed.join(by_text, ["doc", "body"]).select("doc_id", "doc", "body", "text", "open")
+
+    found = materialize(settled(sent), "repeats")
+    compared = (opened(found.where("gram is not null and not crowded"))
                 .mapInArrow(_cut_contexts, "doc bigint, body int, first int, gram bigint, context binary")
                 .repartition("gram").sortWithinPartitions("gram")
                 .mapInArrow(_compare_contexts, "doc bigint, body int, first int, more smallint"))
-    copies = (found.where("gram is null").select("doc", "body", "first", "more").unionByName(compared)
+    dealt = settled(opened(found.where("crowded")).mapInArrow(_find_windows(parts), _ANCHORS))
+    copies = (found.unionByName(dealt).where("gram is null").select("doc", "body", "first", "more").unionByName(compared)
               .groupBy("doc", "body").agg(F.collect_list(F.struct("first", "more")).alias("found")))
     return (keyed.join(copies, ["doc", "body"], "left").select("doc_id", "text", "found")
             .mapInArrow(_remove, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes bigint, n_removed bigint, "

@@ -6,11 +6,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from made_up import prose
 from stridelake.llm.components import components
 from stridelake.llm.near_copies import near, near_copies, one_of_each
-from stridelake.llm.repeats import WINDOW, repeated_text, window_buckets
+from stridelake.llm.repeats import CROWD, WINDOW, _find_anchors, _settle, repeated_text, window_buckets
 
 
 def removed(rows) -> dict:
@@ -34,6 +36,21 @@ def test_repeated_text_equals_brute_force(docs, rows):
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in found)
 
 
+def test_passage_with_many_surroundings_is_dealt_out(spark, docs, rows):
+    found = repeated_text(docs, crowd=1).collect()
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in found} == removed(rows)
+    # More texts share the passage than one task compares.
+    passage, n = prose(1, 30), CROWD + 500
+    ends = np.random.default_rng(3).integers(97, 123, (n, 240)).astype(np.uint8)
+    texts = [(k, e[:120].tobytes().decode() + passage + e[120:].tobytes().decode()) for k, e in enumerate(ends)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.array([0] * n, pa.int32()), pa.array([t for _, t in texts])], ["doc", "body", "text"])
+    settled = pa.Table.from_batches(_settle(CROWD)(_find_anchors(1)([batch]))).to_pandas()
+    together = settled[settled.gram.notna() & ~settled.crowded]
+    assert settled.crowded.any() and (together.groupby("gram").size() <= CROWD).all()
+    found = repeated_text(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in found} == removed(texts)
+
+
 def test_buckets_hold_equal_strings():
     text = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
     text[1500:1900] = text[200:600]
