@@ -88,5 +88,5 @@ def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece segmentation of every document, its lead over the next best, and whether it decodes to the text."""
-    return encode_pieces(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), ids=False)
+    """SentencePiece ids of every document, their lead over the next best, and whether they decode to the text."""
+    return encode_pieces(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from stridelake.llm.queries import document_pieces
 from stridelake.llm.segmentation import Segmenter, decode_pieces, encode_pieces
 from stridelake.llm.token_counts import token_counts
 from stridelake.llm.token_files import Boundaries, token_index, write_tokens
@@ -74,6 +75,13 @@ def test_pieces_decode_to_the_text(docs, rows, piece_model):
     assert sorted(map(str, ((r.doc_id, r.text) for r in decode_pieces(encoded, piece_model).collect()))) == sorted(str((k, t or "")) for k, t, *_ in rows)
 
 
+def test_document_pieces_return_the_ids(spark, docs, rows, piece_model, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_pieces(spark, str(tmp_path))
+    assert all(len(r.ids) == r.n_pieces for r in found.collect())
+    assert sorted(map(str, map(tuple, decode_pieces(found, piece_model).collect()))) == sorted(str((k, t or "")) for k, t, *_ in rows)
+
+
 def test_empty_tables(none, tokenizer, piece_model, tmp_path):
     write_tokens(none, str(tmp_path / "none"), tokenizer)
     assert token_index(none.sparkSession, str(tmp_path / "none")).collect() == []
