@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stridelake.llm.contamination import benchmark_overlap, items_digest
+from stridelake.llm.filter_audit import failure_counts, filter_orders
 from stridelake.llm.language import held_out, languages, train as train_languages
 from stridelake.llm.near_copies import near_copies
 from stridelake.llm.pseudonyms import pseudonymize
@@ -16,6 +17,8 @@ from stridelake.llm.segmentation import encode_pieces
 from stridelake.llm.shards import balanced_shards
 from stridelake.llm.token_counts import token_counts
 from stridelake.llm.token_files import token_index, write_tokens
+from stridelake.llm.toxicity import TOXIC_FROM, toxicity, train as train_toxicity
+from stridelake.llm.vector_codes import encode_vectors, fit_codebooks, whole_vectors, with_label_error
 from stridelake.session import scratch_path
 
 #: Links pseudonyms within one release; PSEUDONYM_KEY in the environment replaces it by a secret one.
@@ -90,3 +93,23 @@ def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, their lead over the next best, and whether they decode to the text."""
     return encode_pieces(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from every source, for every order they could run in."""
+    return filter_orders(failure_counts(spark, f"{data_dir}/documents.parquet", _table(spark, data_dir, "labels")))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight bytes, with its squared error and that of all embeddings of its label."""
+    steps = whole_vectors(_table(spark, data_dir, "embeddings"))
+    books = fit_codebooks(steps)
+    return (with_label_error(encode_vectors(steps, books))
+            .select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from three quarters of them; the rest measures accuracy."""
+    docs = _table(spark, data_dir, "documents")
+    found = toxicity(docs, train_toxicity(docs.where(~held_out()), _table(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
