@@ -53,9 +53,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
