@@ -13,11 +13,8 @@ exactly which filters.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import permutations
-from string import ascii_uppercase
 
 import pandas as pd
 import pyarrow as pa
@@ -31,23 +28,25 @@ from stridelake.streaming.jobs import run_to_end, stream_source
 FILTERS = "ABCDE"
 #: Bits of a document's flags: one for each filter it fails, then its labels.
 COPY, GOOD, TOXIC = 1 << FILTERS.index("E"), 1 << len(FILTERS), 2 << len(FILTERS)
+#: Words lie between ASCII white space; case counts.
+WORD = r"[^\x20\x09-\x0D]+"
 #: Micro-batches that the files are dealt over.
 BATCHES = 4
 
-STATE = "low {id}, parts array<string>, flags array<int>, counts array<bigint>"
+#: Different texts whose states are kept, read and written together.
+TEXTS_TOGETHER = 4096
+
 CELL = ["part", "flags"]
 
 
-def text_flags(text: Column) -> Column:
+def text_flags(text: Column, words: Column) -> Column:
     """Bits of the first four filters that a text fails.
 
     A: under 50 words. B: under 65 % of them different. C: over 5 % capitals A-Z.
-    D: any of ``#$%&*|``. Words lie between ASCII white space, and case counts.
+    D: any of ``#$%&*|``.
     """
-    words = F.array_remove(F.split(F.translate(text, "\t\n\x0b\f\r", " " * 5), " "), "")
     n, different = F.size(words), F.size(F.array_distinct(words))
-    capitals = F.length(text) - F.length(F.translate(text, ascii_uppercase, ""))
-    fails = [n < 50, 100 * different < 65 * n, 100 * capitals > 5 * F.length(text), text.rlike("[#$%&*|]")]
+    fails = [n < 50, 100 * different < 65 * n, 100 * F.regexp_count(text, F.lit("[A-Z]")) > 5 * F.length(text), text.rlike("[#$%&*|]")]
     return sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(fails)), F.lit(0))
 
 
@@ -66,66 +65,58 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from added.select(batch.schema.names).combine_chunks().to_batches()
 
 
-def _count_text(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters by one text's new rows, given the smallest id it had."""
-    low, parts, flags, counts = state.get if state.exists else (None, [], [], [])
-    firsts, changes = Counter(dict(zip(zip(parts, flags), counts))), Counter()
-    for frame in frames:
-        for i, known, part, bits, n in zip(*(frame[c].tolist() for c in ("id", "known", *CELL, "n"))):
-            if known and (low is None or i < low):
-                for (p, b), k in firsts.items():
-                    changes[p, b] -= k
-                    changes[p, b | COPY] += k
-                low, firsts = i, Counter()
-            if known and i == low:
-                firsts[part, bits] += n
-            changes[part, bits | COPY if known and i > low else bits] += n
-    if low is not None:
-        state.update((low, [p for p, _ in firsts], [b for _, b in firsts], list(firsts.values())))
-    yield pd.DataFrame([(p, b, n) for (p, b), n in changes.items() if n], columns=[*CELL, "n"])
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keeps the state of streams started inside in RocksDB, since it grows with the number of texts."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def _count_texts(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the counters by new rows of some texts, given the rows with the smallest id of each so far."""
+    new = pd.concat(frames, ignore_index=True)
+    old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else new[:0]
+    both = pd.concat((old, new[new.known]), ignore_index=True)
+    low = both.groupby("key").id.min()
+    beaten = old[old.id > old.key.map(low)]
+    copy = new.known & (new.id > new.key.map(low))
+    yield pd.concat((
+        beaten[CELL].assign(n=-beaten.n),
+        beaten[CELL].assign(n=beaten.n, flags=beaten["flags"] | COPY),
+        new[[*CELL, "n"]].assign(flags=new["flags"].where(~copy, new["flags"] | COPY)),
+    )).groupby(CELL, as_index=False).n.sum()
+    firsts = pa.Table.from_pandas(both[both.id == both.key.map(low)].groupby(["key", "id", *CELL], as_index=False).n.sum(), preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, firsts.schema) as out:
+        out.write_table(firsts)
+    state.update((sink.getvalue().to_pybytes(),))
 
 
 def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", part: str = "source",
                    batches: int = BATCHES) -> DataFrame:
     """``part``, ``flags`` and ``n``: documents of a part with exactly these failed filters and labels.
 
+    The state holds about 60 bytes for each different text, in the state store that the session names; one
+    that keeps it on disk (RocksDB) is best where that exceeds the executors' memory.
     ``documents`` is a Parquet file or folder, streamed in about ``batches`` micro-batches.
     Null texts are empty, null parts the empty string. Rows without an id are never copies
     and make no other row one; rows that repeat an id and its text don't either. An id with several labels
     counts as good, and as toxic, if any of them says so.
     """
     table, root = spark.read.parquet(documents), scratch_path(spark, "filter-audit")
+    groups = table.count() // TEXTS_TOGETHER + 1
     kind = dict(table.dtypes)[doc_id]
     marked = materialize(labels.where(F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id"))
                          .agg(F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)).alias("good"), F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("toxic"))
                          .select("id", (F.col("good") + F.col("toxic")).alias("marks")).where("marks > 0"), "labels")
-    content = F.coalesce(F.col(text), F.lit(""))
     rows = (stream_source(spark, documents, table.schema, -(-len(table.inputFiles()) // batches) or None)
-            .select(F.unhex(F.sha2(content, 256)).alias("key"), F.col(doc_id).alias("id"), F.coalesce(F.col(part), F.lit("")).alias("part"), text_flags(content).alias("own"))
+            .select(F.col(doc_id).alias("id"), F.coalesce(F.col(part), F.lit("")).alias("part"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+            .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+            .select("id", "part", F.unhex(F.md5("text")).alias("key"), text_flags(F.col("text"), F.col("words")).alias("own"))
             .join(marked, "id", "left")
             .select("key", F.coalesce("id", F.lit(0).cast(kind)).alias("id"), F.col("id").isNotNull().alias("known"), "part",
                     (F.col("own") + F.coalesce("marks", F.lit(0))).alias("flags"), F.lit(1).cast("bigint").alias("n")))
-    changes = (rows.mapInArrow(_combine, rows.schema).groupBy("key")
-               .applyInPandasWithState(_count_text, "part string, flags int, n bigint", STATE.format(id=kind), "update", GroupStateTimeout.NoTimeout))
+    changes = (rows.mapInArrow(_combine, rows.schema).withColumn("texts", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("texts")
+               .applyInPandasWithState(_count_texts, "part string, flags int, n bigint", "firsts binary", "update", GroupStateTimeout.NoTimeout))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again replaces its own counts.
         batch.groupBy(*CELL).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
-    with _state_on_disk(spark):
-        run_to_end(changes, add, f"{root}/checkpoint", "update")
+    run_to_end(changes, add, f"{root}/checkpoint", "update")
     counts = spark.read.schema("part string, flags int, n bigint").parquet(f"{root}/changes/batch=*")
     return counts.groupBy(*CELL).agg(F.sum("n").alias("n")).where("n != 0")
 
