@@ -69,10 +69,16 @@ def pieces(text: np.ndarray, offsets: np.ndarray, inside: Callable[[np.ndarray],
     return found, np.searchsorted(offsets, found[:-1], side="right") - 1 if len(cuts) > 1 else np.arange(len(offsets) - 1)
 
 
-def word_runs(text: np.ndarray, offsets: np.ndarray, inside: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Document and hash of every word, in order, for one run of bounded size after the other."""
+def word_runs(text: np.ndarray, offsets: np.ndarray, inside: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, hash, start and end of every word, in order, for one run of bounded size after the other."""
     at, owner = pieces(text, offsets, inside)
     for i, j in runs(at):
         part, near = text[at[i]:at[j]], at[i:j + 1] - at[i]
         starts, ends = edges(inside(part), near)
-        yield owner[i + np.searchsorted(near, starts, side="right") - 1], span_hashes(part, starts, ends)
+        yield owner[i + np.searchsorted(near, starts, side="right") - 1], span_hashes(part, starts, ends), starts + at[i], ends + at[i]
+
+
+def all_words(text: np.ndarray, offsets: np.ndarray, inside: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash, start and end of every word of all documents."""
+    none = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(map(np.concatenate, zip(none, *word_runs(text, offsets, inside))))

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stridelake.llm.utf8 import column_bytes, runs, spaces
+from stridelake.llm.hashing import all_words, mix, pair_hashes, span_hashes
+from stridelake.llm.logistic import fit_line, sigmoid
+from stridelake.llm.utf8 import RUN_BYTES, column_bytes, runs, spaces
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -23,41 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 #: Documents are kept at this calibrated probability of good quality.
 KEEP_FROM = 0.5
 
-#: Hash buckets for features, and labelled documents (lowest hashes of id) the fit reads at most, with the bytes of each.
+#: Hash buckets for features, and labelled documents (lowest hashes of id) the fit reads at most.
 BUCKETS = 1 << 18
 TRAIN_DOCS = 3000
-TRAIN_BYTES = 4_000
-
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _MIX
-    return h ^ (h >> np.uint64(32))
-
-
-def _powers(n: int) -> np.ndarray:
-    p = np.full(n + 1, _BASE)
-    p[0] = 1
-    return np.cumprod(p)
-
-
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``; equal spans have equal hashes wherever they lie."""
-    powers = _powers(len(values))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mix(values.astype(np.uint64) + np.uint64(1)) * powers[:-1])))
-    return _mix((total[ends] - total[starts]) * powers[len(values) - starts] + (ends - starts).astype(np.uint64))
-
-
-def _edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes, none of which crosses a document's end."""
-    before = np.concatenate(([False], inside[:-1]))
-    after = np.concatenate((inside[1:], [False]))
-    cuts = offsets[(offsets > 0) & (offsets < len(inside))]
-    before[cuts] = False
-    after[cuts - 1] = False
-    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
 def _repeated(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,38 +44,34 @@ def _repeated(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class Words:
-    """Words of a run of documents: their hashes, and the row of each."""
+    """Words of a run of documents: the row, hash, start and end of each."""
 
-    hashes: np.ndarray
     row: np.ndarray
+    hashes: np.ndarray
     starts: np.ndarray
+    ends: np.ndarray
 
 
 def words_of(text: np.ndarray, offsets: np.ndarray) -> Words:
-    starts, ends = _edges(~spaces(text), offsets)
-    return Words(_span_hashes(text, starts, ends), np.searchsorted(offsets, starts, side="right") - 1, starts)
+    return Words(*all_words(text, offsets, lambda t: ~spaces(t)))
 
 
 def statistics(text: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str, np.ndarray]:
     """Counts per document over its whole text."""
-    n, size = len(offsets) - 1, len(text)
-    per_row = lambda marks: np.diff(np.concatenate(([0], np.cumsum(marks, dtype=np.int64)))[offsets])
+    n = len(offsets) - 1
+    per_row = lambda marks: np.array([np.count_nonzero(marks[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], np.int64)
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     count = np.bincount(words.row, minlength=n)
-    starts, ends = _edges(text != 10, offsets)
-    marks = np.zeros(size + 1, np.int64)
-    marks[words.starts + 1] = 1
-    seen = np.cumsum(marks)
-    worded = seen[ends] > seen[starts]
-    starts, ends = starts[worded], ends[worded]
-    line_row = np.searchsorted(offsets, starts, side="right") - 1
-    _, later = _repeated(line_row, _span_hashes(text, starts, ends))
-    covered = np.zeros(len(words.row) + 1, np.int64)
+    line_row, lines, starts, ends = all_words(text, offsets, lambda t: t != 10)
+    worded = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    line_row, lines = line_row[worded], lines[worded]
+    _, later = _repeated(line_row, lines)
+    covered = np.zeros(len(words.row) + 1, np.int32)
     k = REPEAT_WINDOW
     if len(words.row) >= k:
         first = np.flatnonzero(words.row[k - 1:] == words.row[:len(words.row) - k + 1])
-        again, _ = _repeated(words.row[first], _span_hashes(words.hashes, first, first + k))
+        again, _ = _repeated(words.row[first], span_hashes(words.hashes, first, first + k))
         covered[first[again]] += 1
         covered[first[again] + k] -= 1
     in_repeat = np.cumsum(covered)[:-1] > 0
@@ -114,18 +80,25 @@ def statistics(text: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str,
             "n_repeat_words": np.bincount(words.row, in_repeat, n).astype(np.int64)}
 
 
-def features(text: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash bucket of every word, word pair and 4-byte string."""
+def features(text: np.ndarray, offsets: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and hash bucket of every word, word pair and 4-byte string, in portions of bounded size."""
+    bucket = lambda h: (h % np.uint64(BUCKETS)).astype(np.int64)
+    yield words.row, bucket(words.hashes)
     pair = words.row[1:] == words.row[:-1]
-    pairs = _mix(words.hashes[:-1] * _BASE + words.hashes[1:])[pair]
-    chars, char_row = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    if len(text) >= 4:
-        four = np.ascontiguousarray(np.ndarray((len(text) - 3,), "<u4", np.ascontiguousarray(text), strides=(1,))).astype(np.uint64)
-        char_row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        whole = char_row[3:] == char_row[:-3]
-        chars, char_row = _mix(four * _BASE)[whole], char_row[:-3][whole]
-    buckets = np.concatenate((words.hashes, pairs, chars)) % np.uint64(BUCKETS)
-    return np.concatenate((words.row, words.row[1:][pair], char_row)), buckets.astype(np.int64)
+    yield words.row[1:][pair], bucket(pair_hashes(words.hashes[:-1], words.hashes[1:])[pair])
+    for a in range(0, len(text) - 3, RUN_BYTES):
+        part = np.ascontiguousarray(text[a:a + RUN_BYTES + 3])
+        four = np.ndarray((len(part) - 3,), "<u4", part, strides=(1,)).astype(np.uint64)
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, a, a + len(part))))
+        whole = row[3:] == row[:-3]
+        yield row[:-3][whole], bucket(mix(four)[whole])
+
+
+def counted_features(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, bucket and number of all features, each bucket of a row once."""
+    found = [np.unique(row * BUCKETS + bucket, return_counts=True) for row, bucket in features(text, offsets, words_of(text, offsets))]
+    pair, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+    return pair // BUCKETS, pair % BUCKETS, np.bincount(place, np.concatenate([n for _, n in found]), len(pair))
 
 
 @dataclass
@@ -136,78 +109,75 @@ class Model:
     slope: float
     offset: float
 
-    def margin(self, row: np.ndarray, bucket: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(row, self.weights[bucket], n) / np.maximum(np.bincount(row, minlength=n), 1)
+    def margin(self, found: Iterator[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+        """Mean weight of the features of each of ``n`` rows."""
+        total, count = np.zeros(n), np.zeros(n)
+        for row, bucket in found:
+            total += np.bincount(row, self.weights[bucket], n)
+            count += np.bincount(row, minlength=n)
+        return total / np.maximum(count, 1)
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
-
-
-def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of ``y`` on one number, by Newton's method with a weak pull to zero."""
-    scale = x.std() or 1.0
-    design, w = np.stack((x / scale, np.ones(len(x))), 1), np.zeros(2)
-    target = np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((~y).sum() + 2))
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        w += np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2), design.T @ (target - p) - 1e-3 * w)
-    return float(w[0] / scale), float(w[1])
+        return sigmoid(self.slope * margin + self.offset)
 
 
-def fit(texts: list[str], good: list[bool], rounds: int = 60) -> Model:
-    """Fits on four fifths of the texts and calibrates on the rest.
+def fit(good: np.ndarray, row: np.ndarray, bucket: np.ndarray, count: np.ndarray, rounds: int = 60) -> Model:
+    """Fits on four fifths of the documents and calibrates on the rest, from the features of each.
 
-    Without texts of both kinds there is nothing to learn: every text then gets
+    Without documents of both kinds there is nothing to learn: every text then gets
     the share of good ones among the labels (1 if there are none).
     """
-    y = np.array(good, bool)
+    y = np.asarray(good, bool)
     if y.all() or not y.any():
         share = float(y.mean()) if len(y) else 1.0
         return Model(np.zeros(BUCKETS), 0.0, 20.0 * (2 * share - 1))
-    data = [x.encode()[:TRAIN_BYTES] for x in texts]
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in data])))
-    text = np.frombuffer(b"".join(data), np.uint8)
-    found = []
-    for i, j in runs(offsets):
-        part, at = text[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-        row, bucket = features(part, at, words_of(part, at))
-        pair, n = np.unique(row * BUCKETS + bucket, return_counts=True)
-        found.append(((pair // BUCKETS + i).astype(np.int32), (pair % BUCKETS).astype(np.int32), n.astype(np.float32)))
-    row, bucket, n = (np.concatenate(x) for x in zip(*found))
-    value = (n / np.bincount(row, n, len(y))[row]).astype(np.float32)
+    value = (count / np.bincount(row, count, len(y))[row]).astype(np.float32)
     held = np.arange(len(y)) % 5 == 4
     if not (y[~held].any() and (~y[~held]).any()):
         held[:] = False
-    use = ~held[row]
     balance = np.where(y, 0.5 / max(y[~held].sum(), 1), 0.5 / max((~y[~held]).sum(), 1)) * ~held
     weights, bias, grown = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-8)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[bucket] * value, len(y)) + bias, -30, 30)))
+        p = sigmoid(np.bincount(row, weights[bucket] * value, len(y)) + bias)
         error = (y - p) * balance
-        step = np.bincount(bucket[use], (error[row] * value)[use], BUCKETS) - 1e-7 * weights
+        step = np.bincount(bucket, error[row] * value, BUCKETS) - 1e-7 * weights
         grown += step * step
         weights += 20 * step / np.sqrt(grown)
         bias += error.sum()
-    model = Model(weights, 1.0, 0.0)
     margin = np.bincount(row, weights[bucket] * value, len(y))
     check = held if y[held].any() and (~y[held]).any() else np.ones(len(y), bool)
-    model.slope, model.offset = _fit_line(margin[check], y[check])
-    return model
+    return Model(weights, *fit_line(margin[check], y[check]))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feature counts of each whole text, as two lists."""
+    for batch in batches:
+        text, offsets = column_bytes(batch.column("text"))
+        for i, j in runs(offsets):
+            row, bucket, n = counted_features(text[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            cut = np.searchsorted(row, np.arange(j - i + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(cut), pa.array(x.astype(np.int32))) for x in (bucket, n)]
+            yield pa.RecordBatch.from_arrays([batch.column("good").slice(i, j - i), *lists], ["good", "bucket", "n"])
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> Model:
     """A model from the rows of ``labels`` (``doc_id`` and 0 or 1) whose document has text.
 
-    At most ``TRAIN_DOCS`` labelled documents are read, half of each kind where
-    there are enough, those with the lowest hashes of their id; rows without label or id are left out.
+    Whole texts of at most ``TRAIN_DOCS`` labelled documents are read, half of each kind where
+    there are enough, those with the lowest hashes of their id. Rows without label or id are left out, and an id
+    counts once: as poor if any label says so, with the least of its texts. Tasks count the features, of which
+    a document has ``BUCKETS`` at most; only the counts reach the fit.
     """
     known = (labels.select(F.col(doc_id).alias("id"), (F.col(label) == 1).alias("good"))
              .where("id is not null and good is not null").groupBy("id").agg(F.min("good").alias("good")))
     pick = [known.where("good" if good else "not good").orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCS // 2) for good in (True, False)]
-    rows = (docs.select(F.col(doc_id).alias("id"), F.substring(F.col(text), 1, TRAIN_BYTES).alias("text"))
-            .where("text is not null").join(pick[0].unionByName(pick[1]), "id").collect())
-    rows.sort(key=lambda r: (hash((r.id, 7)), r.text))
-    return fit([r.text for r in rows], [r.good for r in rows])
+    texts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+             .join(F.broadcast(pick[0].unionByName(pick[1])), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("good").alias("good")))
+    found = (texts.orderBy(F.xxhash64("id", F.lit(7))).select("text", "good")
+             .mapInArrow(_count_features, "good boolean, bucket array<int>, n array<int>").toArrow().combine_chunks())
+    bucket, n = (found[k].combine_chunks() for k in ("bucket", "n"))
+    return fit(found["good"].to_numpy(), np.repeat(np.arange(len(bucket), dtype=np.int32), np.diff(bucket.offsets.to_numpy())),
+               bucket.flatten().to_numpy(), n.flatten().to_numpy())
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -221,7 +191,7 @@ def _judge(model: Model, column: pa.Array, keep_from: float) -> Iterator[tuple[i
         words = words_of(part, at)
         found = {k: v.astype(np.int64) for k, v in statistics(part, at, words).items()}
         failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-        good = model.probability(model.margin(*features(part, at, words), j - i))
+        good = model.probability(model.margin(features(part, at, words), j - i))
         yield i, found | {"base_failed": failed, "kept": ~failed & (good >= keep_from), "p_good": good}
 
 

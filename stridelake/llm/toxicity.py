@@ -44,7 +44,7 @@ def letters(text: np.ndarray) -> np.ndarray:
 def _tokens(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Document and hash bucket of every token, in order; ASCII letters count in lower case."""
     lower = np.where(text - np.uint8(65) < 26, text | 32, text)
-    found = [(row, (h % np.uint64(BUCKETS)).astype(np.int32)) for row, h in word_runs(lower, offsets, letters)]
+    found = [(row, (h % np.uint64(BUCKETS)).astype(np.int32)) for row, h, *_ in word_runs(lower, offsets, letters)]
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from made_up import prose
 from stridelake.llm import language, quality
 from stridelake.llm.contamination import benchmark_overlap, clean_documents
+from stridelake.llm.hashing import pieces
 from stridelake.llm.pseudonyms import pseudonymize
 from stridelake.llm.shards import balanced_shards
+from stridelake.llm.utf8 import spaces
 
 
 def counted(text: str | None) -> tuple:
@@ -24,11 +26,16 @@ def counted(text: str | None) -> tuple:
             len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def learnt(spark, good: list[str], poor: list[str]) -> quality.Model:
+    table = spark.createDataFrame([(k, t, int(k < len(good))) for k, t in enumerate(good + poor)], "doc_id bigint, text string, quality int")
+    return quality.train(table.drop("quality"), table.select("doc_id", "quality"))
+
+
 def test_quality_counts_and_learnt_verdict(spark, docs, rows, none):
     good = [prose(k, 50) for k in range(80)]
     poor = [re.sub(" ", " $$ ", prose(k, 50)) for k in range(80, 160)]
     learn, test = slice(0, 60), slice(60, 80)
-    model = quality.fit(good[learn] + poor[learn], [True] * 60 + [False] * 60)
+    model = learnt(spark, good[learn], poor[learn])
     unseen = spark.createDataFrame([(int(k < 20), t) for k, t in enumerate(good[test] + poor[test])], "doc_id bigint, text string")
     assert all(r.kept == bool(r.doc_id) for r in quality.quality(unseen, model).collect())
     found = quality.quality(docs, model)
@@ -38,6 +45,31 @@ def test_quality_counts_and_learnt_verdict(spark, docs, rows, none):
     assert quality.quality(none, quality.train(none, none.selectExpr("doc_id", "part as quality"))).collect() == []
 
 
+def test_quality_learns_words_and_does_not_depend_on_neighbours(spark):
+    # Poor texts hold the same letters in words of other lengths, far behind a long common opening.
+    opening = prose(999, 900) + " "
+    good, poor = ([opening + " ".join(w + end for w in prose(k, 300).split()) for k in range(a, a + 60)] for a, end in ((0, "lo"), (100, "ol")))
+    model = learnt(spark, good[:40], poor[:40])
+    texts = good[40:] + poor[40:]
+    alone = [quality.quality(spark.createDataFrame([(0, t)], "doc_id int, text string"), model).first().p_good for t in texts[::10]]
+    for order in (1, -1):
+        beside = spark.createDataFrame(list(enumerate(texts))[::order], "doc_id int, text string").coalesce(1)
+        found = {r.doc_id: r.p_good for r in quality.quality(beside, model).collect()}
+        assert [found[k] for k in range(0, len(texts), 10)] == alone
+        assert all((found[k] >= 0.5) == (k < 20) for k in found)
+
+
+def test_long_texts_are_counted_in_pieces():
+    text = (prose(1, 3000) + "\n") * 3 + "\n \n" + "x" * 70000 + " $ \n"
+    data = np.frombuffer(text.encode(), np.uint8)
+    at = np.array([0, len(data)])
+    whole = quality.words_of(data, at)
+    cut, owner = pieces(data, at, lambda t: ~spaces(t), 5000)
+    assert len(owner) > 10 and not owner.any() and all(not data[k - 1:k + 1].tobytes().isalnum() for k in cut[1:-1])
+    assert len(whole.row) == len(text.split()) and {k: int(v[0]) for k, v in quality.statistics(data, at, whole).items()} == dict(zip(quality.COUNTS, (
+        len(text.split()), sum(map(len, text.split())), 1, 2, 9000)))
+
+
 def test_language_of_unseen_text(spark, none):
     parts = {"aa": ["ka", "to", "mi"], "bb": ["ren", "sol", "dru"], "cc": ["été", "ñu", "ka"]}
     rng = np.random.default_rng(2)

@@ -8,7 +8,7 @@ import numpy as np
 
 from made_up import prose
 from stridelake.llm import toxicity as T
-from stridelake.llm.hashing import word_runs
+from stridelake.llm.hashing import all_words
 
 INSULTS = ["grobnik", "Flumpf", "snarkel"]
 
@@ -34,10 +34,10 @@ def test_all_maximal_stretches_are_found():
 
 def test_words_hash_alike_wherever_they_lie():
     text, long = "één grobnik zin, grobnik", "ab " * 900
-    def words(*texts, limit=None):
+    def words(*texts):
         data = [t.encode() for t in texts]
         whole, at = np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
-        rows, hashes = (np.concatenate(x) for x in zip(*word_runs(whole, at, T.letters)))
+        rows, hashes, *_ = all_words(whole, at, T.letters)
         return [hashes[rows == k].tolist() for k in range(len(texts))]
     alone = words(text)[0]
     assert alone[1] == alone[3] and len(set(alone)) == 3
