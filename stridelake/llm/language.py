@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stridelake.llm.utf8 import column_bytes, runs
 
 UNKNOWN = "und"
-#: Different labelled texts read for each language (those with the lowest hashes), and the characters taken of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 60, 600
+#: Different labelled texts read for each language. They are whole; those over so many characters come last.
+SAMPLE_DOCS, SAMPLE_CHARS = 24, 2500
 #: Bytes read at once from one place; many places are read side by side.
 STRIDE = 128
 #: How sharply the difference in phrases turns into a score.
@@ -143,16 +143,19 @@ def learn(samples: dict[str, list[str]]) -> Languages:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Languages:
     """Learns from the rows of ``docs`` that have both text and language.
 
-    Of each language ``SAMPLE_DOCS`` documents are read and ``SAMPLE_CHARS``
-    characters of each, so what reaches the driver doesn't grow with the corpus.
-    Copies count once: no text takes two places or is both learnt and held back.
+    Of each language ``SAMPLE_DOCS`` whole texts are read, so what reaches the driver doesn't grow with the corpus.
+    They are those with the lowest hashes among texts of up to ``SAMPLE_CHARS`` characters, then the
+    shortest of the others. Copies count once: no text takes two places or is both learnt and held back.
     """
-    first = Window.partitionBy("lang").orderBy("hash")
-    read = (docs.select(F.col(lang).alias("lang"), F.substring(F.col(text), 1, SAMPLE_CHARS).alias("text"))
-            .where("lang is not null and text rlike '\\\\p{L}'").withColumn("hash", F.xxhash64("text")))
+    read = (docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text rlike '\\\\p{L}'")
+            .withColumns({"hash": F.xxhash64("text"), "size": F.greatest(F.length("text"), F.lit(SAMPLE_CHARS))}))
+    order = ["size", "hash"]
     # Only hashes are ranked, so the texts of the corpus are not shuffled.
-    chosen = read.select("lang", "hash").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS)
-    rows = read.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
+    chosen = read.select("lang", *order).distinct().withColumn("share", F.pmod("hash", F.lit(64)))
+    # The first of each share of a language are ranked first, so a large language isn't sorted in one task.
+    for group in (["lang", "share"], ["lang"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("n") <= SAMPLE_DOCS)
+    rows = read.join(F.broadcast(chosen.select("lang", "hash", "n")), ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.n)):
         samples.setdefault(r.lang, []).append(r.text)

@@ -24,9 +24,11 @@ TEN_DIGITS = r"(?<!\d[.-])(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{
 #: Five pairs of digits, or an area code that starts with 0 and is set apart from the rest: 9 to 11 digits in all.
 PAIRS = r"(?<!\d[.-])0[1-9](?:[ .-]\d\d){4}"
 AREA_CODE = r"(?<!\d[.-])(?=0\d{1,4}[) ./-])0[1-9](?:\)?[ ./-]?\d){7,9}"
-#: What a phone number keeps: the country code, the long-distance 1, or the 0 of an area code.
-DIALLED = r"^(?:\+\d{1,3}(?=\D|\d{10}$)|1[ .-]|0(?!\d\d\D\d{3}\D\d{4}$))"
-SSN = r"\d{3}-\d{2}-\d{4}"
+#: Digits that a phone number keeps: the country code with a 0 dialled only within the country, the long-distance 1, or that 0.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?"
+DIALLED = r"^(?:1(?=\d{10}$)|0)"
+#: Social security numbers that can be valid.
+SSN = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST = r"\d{2}[./]\d{2}[./]\d{4}"
@@ -108,6 +110,27 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid, filled).otherwise(value)
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Permutes the digits of the number itself, so that it gets the same ones in every form it is written in."""
+    digits = F.regexp_replace(value, r"\D", "")
+    kept = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(F.regexp_extract(digits, DIALLED, 0))
+    own = F.substring(digits, F.length(kept) + 1, F.length(digits))
+    return F.transform(F.array(F.concat(kept, _permute_text(own, key, "phone"))), lambda new: _refill(value, new))[0]
+
+
+def _social_security(value: Column, key: str) -> Column:
+    """Permutes among the numbers that can be valid."""
+    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("int") for i in (1, 2, 3))
+    place = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
+    new = _permute_number(place, serial - 1, 898 * 99, 9999, key, "ssn")
+
+    def text(n: Column) -> Column:
+        number = F.floor(n["l"] / 99) + 1
+        return F.format_string("%03d-%02d-%04d", number + (number > 665).cast("int"), n["l"] % 99 + 1, n["r"] + 1)
+
+    return F.transform(F.array(new), text)[0]
+
+
 def _address(value: Column, key: str) -> Column:
     part = [F.split_part(value, F.lit("."), F.lit(i)).cast("int") for i in range(1, 5)]
     new = _permute_number(part[0] * 256 + part[1], part[2] * 256 + part[3], 1 << 16, 1 << 16, key, "ipv4")
@@ -145,14 +168,13 @@ def pseudonym(value: Column, key: str) -> Column:
     local = F.split_part(value, F.lit("@"), F.lit(1))
     return (F.when(value.contains("@"), F.concat(_permute_text(local, key, "email"), F.substring(value, F.length(local) + 1, F.length(value))))
             .when(is_(CARD), _card(value, key))
-            .when(is_(SSN), _permute_text(value, key, "ssn"))
+            .when(is_(SSN), _social_security(value, key))
             .when(is_(IPV4), _address(value, key))
             .when(is_(ISO_DATE), _date(value, key, "yyyy-MM-dd"))
             .when(is_(r"\d\d\.\d\d\.\d{4}"), _date(value, key, "dd.MM.yyyy"))
             .when(is_(r"\d\d/(?:0\d|1[0-2])/\d{4}"), _date(value, key, "dd/MM/yyyy"))
             .when(is_(r"\d\d/\d\d/\d{4}"), _month_first(value, key))
-            .when(value.startswith("+") | is_(TEN_DIGITS) | is_(AREA_CODE), F.concat(
-                F.regexp_extract(value, DIALLED, 0), _permute_text(F.regexp_replace(value, DIALLED, ""), key, "phone")))
+            .when(value.startswith("+") | is_(TEN_DIGITS) | is_(AREA_CODE), _phone(value, key))
             .when(is_(SECRET), _permute_text(value, key, "secret", 6)).otherwise(value))
 
 

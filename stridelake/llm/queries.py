@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,8 +22,8 @@ from stridelake.llm.toxicity import TOXIC_FROM, toxicity, train as train_toxicit
 from stridelake.llm.vector_codes import encode_vectors, fit_codebooks, whole_vectors, with_label_error
 from stridelake.session import scratch_path
 
-#: Links pseudonyms within one release; PSEUDONYM_KEY in the environment replaces it by a secret one.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "stridelake")
+#: Links pseudonyms. Set PSEUDONYM_KEY in the environment to link them across runs; each process draws its own key otherwise.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

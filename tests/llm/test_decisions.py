@@ -154,6 +154,25 @@ def test_phone_and_card_groupings_are_found(spark):
     assert [new[100 + k].text for k in range(len(others))] == others
 
 
+def test_a_number_is_linked_in_all_its_forms(spark):
+    # All numbers are made up for this test.
+    forms = ["+1 (521) 555-2373", "+1 521-555-2373", "+1 521 555 2373", "+15215552373", "(521) 555-2373", "1-521-555-2373"]
+    london, other = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "+442079460958"], ["+1 521 555 2374", "+1 521 556 2373", "+44 20 7946 0959"]
+    table = spark.createDataFrame([(t,) for t in forms + london + other], "text string")
+    new = [re.sub(r"\D", "", r.text) for r in pseudonymize(table, "key").collect()]
+    assert len({x[-10:] for x in new[:6]}) == 1 and len({x[-10:].lstrip("0")[-9:] for x in new[6:10]}) == 1
+    assert len({x[-9:] for x in new}) == 5
+
+
+def test_social_security_numbers_stay_valid(spark):
+    # All numbers are made up for this test.
+    texts = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-3456", "123-45-0000"]
+    made = [f"{a:03d}-{b:02d}-{c:04d}" for a in (1, 665, 667, 899) for b in (1, 99) for c in (1, 5000, 9999)]
+    new = [r.text for r in pseudonymize(spark.createDataFrame([(t,) for t in texts + made], "text string"), "key").collect()]
+    assert new[:5] == texts and len(set(new)) == len(new)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new[5:]) and not set(new[5:]) & set(made)
+
+
 def test_month_first_dates_are_permuted_apart_from_day_first_ones(spark):
     dates = spark.sql("select explode(sequence(date'1800-01-01', date'1803-12-31')) d union all select explode(sequence(date'2196-01-01', date'2199-12-31'))")
     texts = dates.select(F.date_format("d", "dd/MM/yyyy").alias("text")).union(dates.where("day(d) > 12").select(F.date_format("d", "MM/dd/yyyy")))
