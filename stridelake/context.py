@@ -1,13 +1,14 @@
 """Lazily built stores of one data folder, shared by the jobs of a run.
 
-Each property builds its frame on first use. The processed store, which feeds
-most reports and holds a self-join, is checkpointed to the shared checkpoint
-folder so that later readers start from it rather than from the landed data.
+Each property builds its frame on first use. Activities and the processed history, which
+feed most reports, are kept in stores that last between runs. They are read from
+there as long as the landed files they were made from are the same, and made anew otherwise.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,14 @@ from stridelake.operators.leaderboard import union_efforts
 from stridelake.plans.predictions import PredictionRun
 from stridelake.plans.process import ProcessResult, band_best_efforts, process_activities
 from stridelake.plans.sync import SyncResult, sync_recent_runs
-from stridelake.session import materialize
+from stridelake.session import lasting_root, materialize
+from stridelake.sources.athlete_store import AthleteStore, files_digest
 from stridelake.sources.csv_uploads import ingest_activities_csv
-from stridelake.sources.tables import Landed
+from stridelake.sources.tables import Landed, table_path
+
+
+#: Raise this when ingest or processing gives other rows for the same landed files.
+STORE_VERSION = 1
 
 
 class RunContext:
@@ -43,6 +49,28 @@ class RunContext:
         self.__dict__[name] = df
         return df
 
+    def store_path(self, name: str) -> str:
+        """The one place of a store of this data folder."""
+        return f"{lasting_root(self.spark)}/{hashlib.sha256(self.data_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+    def store(self, name: str) -> AthleteStore:
+        return AthleteStore(self.spark, self.store_path(name))
+
+    @cached_property
+    def inputs(self) -> str:
+        """Names the landed files that activities and processed runs are made from."""
+        tables = ("api_activities", "activity_details", "csv_uploads", "athlete_settings")
+        return files_digest(self.spark, [table_path(self.data_dir, t) for t in tables], self.as_of, STORE_VERSION)
+
+    def _stored(self, name: str, build) -> DataFrame:
+        """The rows of a store, which is filled by ``build`` if it was made from other files."""
+        if not self.checkpoint:
+            return build()
+        store = self.store(name)
+        if store.made_from() != self.inputs:
+            return store.replace(build(), inputs=self.inputs)
+        return store.read()
+
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 
@@ -56,8 +84,8 @@ class RunContext:
 
     @cached_property
     def activities(self) -> DataFrame:
-        """The activities store: saved API runs and CSV athletes' rows."""
-        return self._keep(self.sync.activities.unionByName(self.csv[0]))
+        """Saved API runs and CSV athletes' rows, before duplicates are removed."""
+        return self._stored("ingested", lambda: self.sync.activities.unionByName(self.csv[0]))
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -69,7 +97,11 @@ class RunContext:
 
     @cached_property
     def processed(self) -> DataFrame:
-        return self._keep(self.process.processed)
+        return self._stored("processed", lambda: self.process.processed)
+
+    def reprocess(self) -> DataFrame:
+        """Processes every history again, whatever the store holds, and puts the rows in the place of the earlier ones."""
+        return self.use("processed", self.store("processed").replace(self.process.processed, inputs=self.inputs))
 
     @cached_property
     def max_hr(self) -> DataFrame:
@@ -85,10 +117,14 @@ class RunContext:
         """Best efforts of CSV athletes."""
         return band_best_efforts(self.processed_csv)
 
+    @property
+    def csv_athletes(self) -> DataFrame:
+        return self.activities.filter(F.col("athlete_id").startswith("csv_")).select("athlete_id").distinct()
+
     @cached_property
     def processed_csv(self) -> DataFrame:
         """A processed store that holds all CSV athletes. Only their histories are processed, unless all are already."""
-        if "processed" in self.__dict__:
+        if "processed" in self.__dict__ or self.checkpoint and self.store("processed").made_from() == self.inputs:
             return self.processed
         own = self.activities.filter(F.col("athlete_id").startswith("csv_"))
         return self._keep(process_activities(own, self.settings, self.as_of).processed)

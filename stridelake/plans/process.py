@@ -25,6 +25,7 @@ from stridelake.operators.features import (ROLLING_COLUMNS, calendar_features, e
 from stridelake.operators.impute import knn_impute
 from stridelake.operators.quality import clean_activities, nan_to_null, purge_duplicates
 from stridelake.operators.records import best_efforts_in_band
+from stridelake.sources.athlete_store import AthleteStore
 
 DOUBLE_ACTIVITY_COLUMNS = ["distance", "total_elevation_gain", "average_speed", "max_speed",
                            "average_heartrate", "max_heartrate", "elev_high", "elev_low",
@@ -109,3 +110,17 @@ def process_summary(activities: DataFrame, dup_counts: DataFrame,
 def band_best_efforts(processed: DataFrame) -> DataFrame:
     """The CSV best-efforts store rows derived from processed runs."""
     return best_efforts_in_band(processed)
+
+
+def purge_stores(activities: DataFrame, stored: AthleteStore, processed: AthleteStore) -> DataFrame:
+    """Puts ``activities`` without duplicates in ``stored``, deletes the duplicates from ``processed`` and counts them per athlete."""
+    kept, counts = purge_duplicates(activities)
+    kept = stored.replace(kept, activities)
+    key = ["athlete_id", "activity_id"]
+    gone = activities.select(*key).join(kept.select(*key), key, "left_anti")
+    rows = processed.read(gone)
+    if rows is not None:
+        found = rows.join(gone, key, "left_semi").select("athlete_id").distinct()
+        if not found.isEmpty():
+            processed.replace(rows.join(found, "athlete_id", "left_semi").join(gone, key, "left_anti"), found)
+    return counts

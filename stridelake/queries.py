@@ -26,7 +26,7 @@ from stridelake.operators import zones
 from stridelake.operators.impute import IMPUTE_COLUMNS, knn_impute as _knn
 from stridelake.plans import reports as plan_reports
 from stridelake.plans.predictions import ANSWER_COLUMNS, prediction_log_rows
-from stridelake.plans.process import process_summary as _summary
+from stridelake.plans.process import process_summary as _summary, purge_stores
 from stridelake.plans.sync import sync_recent_runs as sync_runs
 from stridelake.sources import activities as src
 from stridelake.sources.csv_uploads import ingest_activities_csv as _csv
@@ -116,8 +116,8 @@ def scan_athletes(spark, data_dir) -> DataFrame:
 
 
 def purge_duplicates(spark, data_dir) -> DataFrame:
-    kept, counts = qual.purge_duplicates(_ctx(spark, data_dir).activities)
-    return _stored(spark, "purge", activities=kept, counts=counts)["counts"]
+    c = _ctx(spark, data_dir)
+    return purge_stores(c.activities, c.store("activities"), c.store("processed"))
 
 
 def clean_activities(spark, data_dir) -> DataFrame:
@@ -186,9 +186,10 @@ def knn_impute(spark, data_dir) -> DataFrame:
 
 def process_activities(spark, data_dir) -> DataFrame:
     c = _ctx(spark, data_dir)
-    processed = c.processed
-    _stored(spark, "process", activities=c.process.activities, best_efforts_csv=c.band_efforts,
-            summary=_summary(c.activities, c.process.duplicate_counts, processed, c.band_efforts))
+    processed = c.reprocess()
+    c.store("activities").replace(c.process.activities, c.activities)
+    bands = c.use("band_efforts", c.store("best_efforts_csv").replace(c.band_efforts, c.csv_athletes))
+    c.store("process_summary").replace(_summary(c.activities, c.process.duplicate_counts, processed, bands))
     return processed
 
 
@@ -218,7 +219,8 @@ def best_recorded_efforts(spark, data_dir) -> DataFrame:
 
 
 def best_efforts_in_band(spark, data_dir) -> DataFrame:
-    return _stored(spark, "bands", best_efforts_csv=_ctx(spark, data_dir).band_efforts)["best_efforts_csv"]
+    c = _ctx(spark, data_dir)
+    return c.store("best_efforts_csv").replace(c.band_efforts, c.csv_athletes)
 
 
 def best_efforts_projected(spark, data_dir) -> DataFrame:
@@ -423,11 +425,12 @@ def predict_pace(spark, data_dir) -> DataFrame:
 
 
 def pace_predictions(spark, data_dir) -> DataFrame:
-    """Answers every request and adds the answered ones to the prediction log."""
-    run = _ctx(spark, data_dir).prediction
+    """Answers every request and adds the answered ones to the lasting prediction log, each once."""
+    c = _ctx(spark, data_dir)
+    run = c.prediction
     run.answers = _stored(spark, "predictions", answers=run.answers)["answers"]
-    log = KeyedStore(spark, scratch_path(spark, "prediction-log"), ["request_id"], ["prediction_timestamp"])
-    log.upsert(prediction_log_rows(run, run.requests), 0)
+    answered = prediction_log_rows(run, run.requests).withColumn("day", F.to_date("prediction_timestamp"))
+    KeyedStore(spark, c.store_path("prediction_log"), ["request_id"], ["prediction_timestamp"]).upsert_partitioned(answered, "day")
     return run.answers.select(*ANSWER_COLUMNS)
 
 
@@ -461,7 +464,7 @@ def export_reports(spark, data_dir) -> DataFrame:
 
 
 def nightly_reports(spark, data_dir) -> DataFrame:
-    return nightly.nightly_reports(spark, data_dir, scratch_path(spark, "nightly"))
+    return nightly.nightly_reports(spark, data_dir, _ctx(spark, data_dir).store_path("nightly"))
 
 
 def stream_ingest_activities(spark, data_dir) -> DataFrame:

@@ -64,6 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """A folder that stays the same from session to session: ``stores`` in ``spark.checkpoint.dir``.
+
+    In a local session that names none, stores last as long as the session's private folder.
+    """
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_root(spark)).rstrip('/')}/stores"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")

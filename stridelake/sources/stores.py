@@ -21,14 +21,14 @@ from pyspark.sql.utils import AnalysisException
 from stridelake.sources.activities import latest_per_key
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -53,7 +53,7 @@ class KeyedStore:
 
     def _publish(self, staged: str, name: str) -> bool:
         """Move a fully written batch folder into the store; an existing batch wins."""
-        fs, src = _fs(self.spark, staged)
+        fs, src = file_system(self.spark, staged)
         jvm = self.spark.sparkContext._jvm
         dest = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         if fs.exists(dest):
@@ -69,7 +69,7 @@ class KeyedStore:
         """
         if self.has_batch(batch_id):
             return False
-        fs, root = _fs(self.spark, self.root)
+        fs, root = file_system(self.spark, self.root)
         fs.mkdirs(root)
         staged = self._incoming()
         rows.write.parquet(staged)
@@ -92,7 +92,7 @@ class KeyedStore:
     def batches(self) -> list:
         if not path_exists(self.spark, self.root):
             return []
-        fs, p = _fs(self.spark, self.root)
+        fs, p = file_system(self.spark, self.root)
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
