@@ -33,7 +33,8 @@ def _literal_map(d: dict) -> Column:
 def validate_requests(requests: DataFrame, processed: DataFrame) -> DataFrame:
     """Each request with its parsed numbers and the first failed rule as ``error`` (null if valid)."""
     # The pattern keeps out what a cast would take but nobody writes as a number, such as "10d".
-    num = lambda c: F.when(F.trim(F.col(c)).rlike(DECIMAL), F.trim(F.col(c)).try_cast("double"))
+    bare = lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")
+    num = lambda c: F.when(bare(c).rlike(DECIMAL), bare(c).try_cast("double"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     r = requests.select("request_id", "athlete_id", "distance_km", "effort", "terrain", "max_hr",
                         num("distance_km").alias("_d"), num("max_hr").alias("_hr"),

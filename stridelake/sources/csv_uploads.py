@@ -24,10 +24,11 @@ CSV_DOUBLE_COLUMNS = ["distance", "total_elevation_gain", "average_speed", "max_
 CSV_TEXT_COLUMNS = ["activity_name", "activity_type"]
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# A record: quoted segments or plain characters up to an unquoted line end.
-RECORD_PATTERN = r'((?:' + _QUOTED + r'|[^"\r\n]++|")*+)(?:\r?\n|\r|$)'
+# A record: fields up to a line end (LF or CRLF). A quote opens a quoted field only at the field's start.
+_FIELD = r'(?:' + _QUOTED + r'(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+RECORD_PATTERN = r'(' + _FIELD + r'(?:,' + _FIELD + r')*+)(?:\r?\n|\z)'
 # A field, matched after a leading comma that is prepended to the record.
-FIELD_PATTERN = r',(' + _QUOTED + r'(?=,|$)|[^,]*+)'
+FIELD_PATTERN = r',(' + _QUOTED + r'(?=,|\z)|[^,]*+)'
 NAME_PATTERN = r"^[a-z]+$"
 LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 

@@ -87,3 +87,15 @@ def test_real_uploads_match_csv_module(spark, data_root):
     got = {(r.athlete_id, r.activity_id): r.activity_name for r in rows.collect()}
     want = _expected(uploads)
     assert got == {k: v[1] for k, v in want.items()}
+
+
+def test_quotes_inside_a_field_and_lone_carriage_returns_are_text(spark):
+    # Made-up runs: a quote opens a quoted field only at the start of the field, and only LF or CRLF end a line.
+    run = lambda i, name: f"{i},{name},Run,2024-05-0{i} 07:00:00,5000,1500,1600,5,3,4,150,160,80,30"
+    names = ['6" tape', '7" tape', '"a ""b"", c\r\nd"', "one\rtwo", '"ends here"', 'x"y,z"'[:3]]
+    text = HEADER + "\n" + "".join(run(i, n) + ("\r\n" if i % 2 else "\n") for i, n in enumerate(names, 1))
+    df = spark.createDataFrame([_upload(1, "tester", text, dt.datetime(2024, 6, 1))], "upload_id long, athlete_name string, uploaded_at timestamp_ntz, csv_data string")
+    rows, quarantine = ingest_activities_csv(df)
+    found = {r.activity_id: r.activity_name for r in rows.collect()}
+    assert found == {1: '6" tape', 2: '7" tape', 3: 'a "b", c\r\nd', 4: "one\rtwo", 5: "ends here", 6: 'x"y'}
+    assert quarantine.count() == 0
