@@ -1,29 +1,119 @@
 """k-nearest-neighbour gap filling within each athlete's runs.
 
-The unit of work is a pair (receiver, donor) of the same athlete, where the
-receiver has a gap. Only rows with gaps go on the left of the self-join, so
-the pair count is receivers x donors per athlete rather than rows squared,
-and adaptive skew-join splitting spreads a very large athlete over tasks.
-The five nearest donors per receiver and column come from ``row_number() <= 5``,
-which Spark evaluates with a partial group limit before the shuffle.
+Only runs with gaps look for neighbours. An athlete's runs are cut into blocks of similar
+distance, and each run first looks in its own block. Two runs are never nearer to each other than
+their distances differ, so the fifth-best neighbour found there tells which other blocks can
+hold a nearer one; only those are searched as well. The result is that of comparing all
+runs, while the work for an athlete grows little faster than their runs and is spread over tasks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.session import materialize
+
 IMPUTE_COLUMNS = ["average_heartrate", "max_heartrate", "average_cadence", "pace_min_per_km",
                   "moving_time", "distance", "total_elevation_gain"]
 NEIGHBOURS = 5
 MIN_COLUMNS = 3
+#: Runs of an athlete that are compared at once, and the most blocks an athlete's runs are cut into.
+BLOCK_ROWS = 2000
+MAX_BLOCKS = 1024
+#: The block of runs without a distance, which can be near to any other.
+NO_DISTANCE = -1
+#: Pairs of runs that a task compares at once.
+PAIRS_AT_ONCE = 1 << 20
+_FOUND = "athlete_id string, r_id bigint, col string, dist double, d_id bigint, value double"
+_FOUND_COLUMNS = [c.split()[0] for c in _FOUND.split(", ")]
+
+
+def with_blocks(eligible: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``eligible`` with ``block``, a range of distance, and ``_blocks``: whether the athlete has several.
+
+    Athletes with up to ``block_rows`` runs have one.
+    """
+    many = eligible.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows)
+    shares = [i / MAX_BLOCKS for i in range(1, MAX_BLOCKS)]
+    cuts = (eligible.join(many, "athlete_id").groupBy("athlete_id", "_n")
+            .agg(F.percentile_approx("distance", shares, 4 * MAX_BLOCKS).alias("_all")))
+    step = F.greatest(F.floor(F.lit(MAX_BLOCKS * block_rows) / F.col("_n")), F.lit(1)).cast("int")
+    cuts = cuts.select("athlete_id", F.array_distinct(F.filter("_all", lambda x, i: (i + 1) % step == 0)).alias("_cuts"))
+    block = (F.when(F.col("_cuts").isNull(), 0).when(F.col("distance").isNull(), NO_DISTANCE)
+             .otherwise(F.size(F.filter("_cuts", lambda c: c < F.col("distance")))))
+    return eligible.join(cuts, "athlete_id", "left").withColumns({"block": block.cast("int"), "_blocks": F.col("_cuts").isNotNull()}).drop("_cuts")
+
+
+def _neighbours(k_neighbours: int):
+    """For each gap of the receivers, the nearest of the donors that have a value there."""
+    def search(receivers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        donors = donors.sort_values("activity_id")
+        have, ids = donors[IMPUTE_COLUMNS].to_numpy(float), donors["activity_id"].to_numpy()
+        found = []
+        step = max(PAIRS_AT_ONCE // max(len(donors), 1), 1)
+        for a in range(0, len(receivers) if len(donors) else 0, step):
+            part = receivers.iloc[a:a + step]
+            own, r_ids = part[IMPUTE_COLUMNS].to_numpy(float), part["activity_id"].to_numpy()
+            total, shared = np.zeros((len(part), len(donors))), np.zeros((len(part), len(donors)), int)
+            for c in range(len(IMPUTE_COLUMNS)):
+                square = (own[:, c, None] - have[None, :, c]) ** 2
+                both = ~np.isnan(square)
+                shared += both
+                total[both] += square[both]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                far = np.sqrt(part["_k"].to_numpy(float)[:, None] / shared * total)
+            far[(shared == 0) | (r_ids[:, None] == ids[None, :])] = np.nan
+            for c, name in enumerate(IMPUTE_COLUMNS):
+                rows, able = np.flatnonzero(part[f"gap_{name}"].to_numpy(bool)), np.flatnonzero(~np.isnan(have[:, c]))
+                # Donors are in order of their id, which a stable sort keeps among equal distances; none has no distance last.
+                best = np.argsort(far[np.ix_(rows, able)], axis=1, kind="stable")[:, :k_neighbours]
+                r, d = np.repeat(rows, best.shape[1]), able[best.ravel()]
+                near = ~np.isnan(far[r, d])
+                r, d = r[near], d[near]
+                found.append(pd.DataFrame({"r_id": r_ids[r], "col": name, "dist": far[r, d], "d_id": ids[d], "value": have[d, c]}))
+        if not found:
+            return pd.DataFrame(columns=_FOUND_COLUMNS)
+        return pd.concat(found, ignore_index=True).assign(athlete_id=receivers["athlete_id"].iloc[0])[_FOUND_COLUMNS]
+
+    return search
+
+
+def nearest_donors(eligible: DataFrame, receivers: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
+    """The nearest donors of every gap: athlete, receiver, column, distance, donor and its value.
+
+    ``eligible`` and ``receivers`` have blocks; receivers also have ``_k`` and a flag for each gap.
+    """
+    key, run = ["athlete_id", "block"], ["athlete_id", "activity_id"]
+    donors = eligible.select(*key, "activity_id", *IMPUTE_COLUMNS)
+
+    def search(wanted: DataFrame, among: DataFrame) -> DataFrame:
+        # Both come from one table; renaming a side tells Spark its columns apart.
+        return wanted.groupBy(*key).cogroup(among.toDF(*among.columns).groupBy(*key)).applyInPandas(_neighbours(k_neighbours), _FOUND)
+
+    first = materialize(search(receivers, donors), "neighbours")
+    # A receiver is settled within reach of its worst neighbour; without enough neighbours any donor may count.
+    reach = (first.groupBy("athlete_id", F.col("r_id").alias("activity_id"), "col").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_far"))
+             .groupBy(*run).agg(F.sum((F.col("_n") >= k_neighbours).cast("int")).alias("_full"), F.max("_far").alias("_far")))
+    blocks = eligible.filter("_blocks").groupBy(*key).agg(F.min("distance").alias("_low"), F.max("distance").alias("_high"))
+    full = F.coalesce(F.col("_full") == sum(F.col(f"gap_{c}").cast("int") for c in IMPUTE_COLUMNS), F.lit(False))
+    # Computed distances may be off in their last digits.
+    far = F.col("_far") * (1 + 1e-9)
+    near = F.coalesce((F.col("_low") <= F.col("distance") + far) & (F.col("_high") >= F.col("distance") - far), F.lit(True))
+    more = (receivers.filter("_blocks").withColumnRenamed("block", "_own").join(reach, run, "left").join(blocks, "athlete_id")
+            .filter((F.col("block") != F.col("_own")) & (~full | near)).select(*receivers.columns))
+    found = first.unionByName(search(more, eligible.filter("_blocks").select(*donors.columns)))
+    rank = F.row_number().over(Window.partitionBy("athlete_id", "r_id", "col").orderBy("dist", "d_id"))
+    return found.withColumn("_rank", rank).filter(F.col("_rank") <= k_neighbours).drop("_rank")
 
 
 def _flag(c: str) -> str:
     return f"_in_{c}"
 
 
-def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
+def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Fill gaps of the seven imputation columns from the athlete's nearest eligible runs.
 
     Per athlete, C holds the columns with any value; with fewer than three,
@@ -53,41 +143,17 @@ def knn_impute(df: DataFrame, k_neighbours: int = NEIGHBOURS) -> DataFrame:
          **{f"_mean_{c}": F.avg(c).over(athlete) for c in cols}})
     eligible = eligible.withColumn("_k", sum(F.col(f"_keep_{c}") for c in cols).cast("double"))
 
+    eligible = materialize(with_blocks(eligible, block_rows), "eligible")
     gap = {c: (F.col(f"_keep_{c}") == 1) & F.col(c).isNull() for c in cols}
-    receivers = eligible.filter(F.greatest(*[gap[c] for c in cols]))
-    r = receivers.select("athlete_id", F.col("activity_id").alias("r_id"), "_k",
-                         *[F.col(c).alias(f"r_{c}") for c in cols],
-                         *[gap[c].alias(f"gap_{c}") for c in cols])
-    d = eligible.select("athlete_id", F.col("activity_id").alias("d_id"),
-                        *[F.col(c).alias(f"d_{c}") for c in cols])
-    # Spread receivers by (athlete, receiver) over a fixed number of tasks: the
-    # pair work grows with receivers x donors, which input sizes do not show,
-    # and a hot athlete's receivers then land in many tasks.
-    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = r.repartition(spread, "athlete_id", "r_id")
-    pairs = r.join(d, "athlete_id").filter(F.col("r_id") != F.col("d_id"))
-
-    shared = {c: F.col(f"r_{c}").isNotNull() & F.col(f"d_{c}").isNotNull() for c in cols}
-    s = sum(shared[c].cast("int") for c in cols)
-    sq = sum(F.when(shared[c], (F.col(f"r_{c}") - F.col(f"d_{c}")) ** 2).otherwise(0.0) for c in cols)
-    pairs = pairs.withColumn("_dist", F.when(s > 0, F.sqrt(F.col("_k") / s * sq)))
-
-    options = F.array(*[F.when(F.col(f"gap_{c}") & F.col(f"d_{c}").isNotNull(),
-                               F.struct(F.lit(c).alias("col"), F.col(f"d_{c}").alias("value")))
-                        for c in cols])
-    candidates = (pairs.filter(F.col("_dist").isNotNull())
-                  .select("athlete_id", "r_id", "d_id", "_dist",
-                          F.explode(F.filter(options, lambda x: x.isNotNull())).alias("o"))
-                  .select("athlete_id", "r_id", "d_id", "_dist", "o.col", "o.value"))
-    rank = F.row_number().over(Window.partitionBy("athlete_id", "r_id", "col")
-                               .orderBy("_dist", "d_id"))
-    nearest = candidates.withColumn("_rank", rank).filter(F.col("_rank") <= k_neighbours)
+    receivers = eligible.filter(F.greatest(*[gap[c] for c in cols])).withColumns({f"gap_{c}": gap[c] for c in cols})
+    wanted = receivers.select("athlete_id", "block", "_blocks", "activity_id", "_k", *cols, *[f"gap_{c}" for c in cols])
+    nearest = nearest_donors(eligible, wanted, k_neighbours)
     means = nearest.groupBy("athlete_id", "r_id").agg(
         *[F.avg(F.when(F.col("col") == c, F.col("value"))).alias(f"_knn_{c}") for c in cols])
 
     fills = (receivers.select("athlete_id", F.col("activity_id").alias("r_id"),
                               *[F.col(f"_mean_{c}") for c in cols],
-                              *[gap[c].alias(f"gap_{c}") for c in cols])
+                              *[f"gap_{c}" for c in cols])
              .join(means, ["athlete_id", "r_id"], "left")
              .select("athlete_id", F.col("r_id").alias("activity_id"),
                      *[F.when(F.col(f"gap_{c}"), F.coalesce(f"_knn_{c}", f"_mean_{c}")).alias(f"_fill_{c}")
