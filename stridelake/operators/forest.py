@@ -1,14 +1,15 @@
 """A regression forest (Breiman, 2001) for one model key's rows, in NumPy.
 
-Used inside ``applyInPandas``: Spark groups the rows by model key and each
-task fits the forests of its keys. All trees grow together, level by level,
+Used inside ``applyInPandas``: Spark groups the rows by model key, and a large key's
+trees are grown by several tasks. Trees of a task grow together, level by level,
 so each level costs one sort per feature over every tree's samples rather
 than a Python loop per node. Splits minimise squared error over all
 features; each tree sees a bootstrap sample. Leaves predict the mean label,
 so predictions stay within the range of the training labels.
 
-A fitted forest serialises to bytes with a fixed layout, so refitting the same
-rows with the same seed gives identical bytes.
+A forest serialises to bytes with a fixed layout, and the bytes of two sets of trees, one after the
+other, are a forest of all of them. Each tree draws its sample by its own number, and labels are
+rounded to multiples of 2^-20, so that sums are exact: a tree is the same whichever others grow beside it.
 """
 
 from __future__ import annotations
@@ -29,13 +30,19 @@ class Forest:
     right: np.ndarray
     value: np.ndarray        # float64 mean label per node
     roots: np.ndarray        # int32 root node of each tree
-    importances: np.ndarray  # float64 per feature, summing to 1 (or all 0)
+    shares: np.ndarray       # float64 per tree and feature: each tree's importances, summing to 1 (or all 0)
     max_depth: int
 
     @property
     def n_trees(self) -> int:
         return int(self.roots.size)
 
+    @property
+    def importances(self) -> np.ndarray:
+        """Mean importance of each feature, summing to 1 (or all 0)."""
+        mean = self.shares.mean(axis=0)
+        return mean / mean.sum() if mean.sum() > 0 else mean
+
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=np.float64)
         m = X.shape[0]
@@ -52,17 +59,17 @@ class Forest:
         return self.value[node].mean(axis=1)
 
     def to_bytes(self) -> bytes:
-        n_nodes, p = self.feature.size, self.importances.size
+        n_nodes, p = self.feature.size, self.shares.shape[1]
         head = struct.pack(_HEADER, 1, n_nodes, self.n_trees, p, self.max_depth)
         return b"".join([head, self.feature.astype("<i4").tobytes(),
                          self.threshold.astype("<f8").tobytes(), self.left.astype("<i4").tobytes(),
                          self.right.astype("<i4").tobytes(), self.value.astype("<f8").tobytes(),
-                         self.roots.astype("<i4").tobytes(), self.importances.astype("<f8").tobytes()])
+                         self.roots.astype("<i4").tobytes(), self.shares.astype("<f8").tobytes()])
 
     @staticmethod
     def from_bytes(blob: bytes) -> "Forest":
-        _, n_nodes, n_trees, p, depth = struct.unpack_from(_HEADER, blob, 0)
-        off = struct.calcsize(_HEADER)
+        """All trees of one or more forests written one after the other."""
+        off, parts, nodes = 0, [], 0
 
         def take(dtype, count):
             nonlocal off
@@ -70,20 +77,24 @@ class Forest:
             off += arr.nbytes
             return arr
 
-        return Forest(take("<i4", n_nodes).astype(np.int32), take("<f8", n_nodes),
-                      take("<i4", n_nodes).astype(np.int32), take("<i4", n_nodes).astype(np.int32),
-                      take("<f8", n_nodes), take("<i4", n_trees).astype(np.int32),
-                      take("<f8", p), depth)
+        while off < len(blob):
+            _, n_nodes, n_trees, p, depth = struct.unpack_from(_HEADER, blob, off)
+            off += struct.calcsize(_HEADER)
+            feature, threshold = take("<i4", n_nodes), take("<f8", n_nodes)
+            left, right = (np.where(x < 0, x, x + nodes) for x in (take("<i4", n_nodes), take("<i4", n_nodes)))
+            parts.append((feature, threshold, left, right, take("<f8", n_nodes), take("<i4", n_trees) + nodes, take("<f8", n_trees * p).reshape(n_trees, p)))
+            nodes += n_nodes
+        return Forest(*map(np.concatenate, zip(*parts)), depth)
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 150, max_depth: int = 10,
-               min_split: int = 4, min_leaf: int = 2, seed: int = 42) -> Forest:
-    """Fit ``n_trees`` squared-error regression trees on bootstrap samples of (X, y)."""
+               min_split: int = 4, min_leaf: int = 2, seed: int = 42, first_tree: int = 0) -> Forest:
+    """Fit ``n_trees`` squared-error regression trees on bootstrap samples of (X, y), numbered from ``first_tree``."""
     X = np.asarray(X, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
+    lowest, highest = (float(np.min(y)), float(np.max(y))) if len(y) else (0.0, 0.0)
+    y = np.rint(np.asarray(y, dtype=np.float64) * (1 << 20)) / (1 << 20)
     n, p = X.shape
-    rng = np.random.default_rng(seed)
-    rows = rng.integers(0, n, size=(n_trees, n)).reshape(-1)
+    rows = np.concatenate([np.random.default_rng((seed, first_tree + t)).integers(0, n, n) for t in range(n_trees)])
     Xs, ys = X[rows], y[rows]
     tree_of_node = list(range(n_trees))
     cap = n_trees
@@ -177,7 +188,10 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 150, max_depth: int
     np.add.at(per_tree, (trees[split_nodes], feature[split_nodes]), node_gain[split_nodes])
     totals = per_tree.sum(axis=1, keepdims=True)
     normed = np.divide(per_tree, totals, out=np.zeros_like(per_tree), where=totals > 0)
-    imp = normed.mean(axis=0)
-    imp = imp / imp.sum() if imp.sum() > 0 else imp
-    return Forest(feature.astype(np.int32), threshold, left.astype(np.int32),
-                  right.astype(np.int32), value, np.arange(n_trees, dtype=np.int32), imp, max_depth)
+    # Nodes are stored tree by tree, each tree's in the order it grew.
+    order = np.argsort(trees, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(order.size)
+    left, right = (np.where(x < 0, -1, place[x])[order].astype(np.int32) for x in (left, right))
+    return Forest(feature[order].astype(np.int32), threshold[order], left, right, np.clip(value[order], lowest, highest),
+                  place[:n_trees].astype(np.int32), normed, max_depth)

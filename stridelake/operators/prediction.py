@@ -147,23 +147,41 @@ def train_test_split(matrix: DataFrame, seed: int = FOREST_SEED,
     return matrix.withColumn("split", F.when(rn <= F.ceil(n * test_fraction), "test").otherwise("train"))
 
 
+#: Sampled rows that one task grows trees on at once; a key with more has its trees dealt over several tasks.
+SAMPLES_AT_ONCE = 2_000_000
+
+
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Trees number ``_first`` to ``_end`` of one key."""
     pdf = pdf.sort_values("activity_id", kind="mergesort")
+    first, end = int(pdf["_first"].iloc[0]), int(pdf["_end"].iloc[0])
     forest = fit_forest(pdf[FEATURES].to_numpy(np.float64), pdf[LABEL].to_numpy(np.float64),
-                        n_trees=FOREST_TREES, max_depth=FOREST_MAX_DEPTH,
-                        min_split=FOREST_MIN_SPLIT, min_leaf=FOREST_MIN_LEAF, seed=FOREST_SEED)
+                        n_trees=end - first, max_depth=FOREST_MAX_DEPTH, min_split=FOREST_MIN_SPLIT,
+                        min_leaf=FOREST_MIN_LEAF, seed=FOREST_SEED, first_tree=first)
     return pd.DataFrame({"athlete_id": [pdf["athlete_id"].iloc[0]], "effort": [pdf["effort"].iloc[0]],
-                         "max_hr": [float(pdf["max_hr"].iloc[0])], "model": [forest.to_bytes()],
-                         "train_rows": [len(pdf)], "trees": [forest.n_trees]})
+                         "max_hr": [float(pdf["max_hr"].iloc[0])], "first": [first], "trees_model": [forest.to_bytes()],
+                         "train_rows": [len(pdf)], "grown": [forest.n_trees]})
 
 
-FOREST_SCHEMA = "athlete_id string, effort string, max_hr double, model binary, train_rows bigint, trees int"
+_TREES_SCHEMA = "athlete_id string, effort string, max_hr double, first int, trees_model binary, train_rows bigint, grown int"
 
 
-def fit_pace_forests(split: DataFrame) -> DataFrame:
-    """One forest per model key over its 'train' rows (one ``applyInPandas`` group per key)."""
+def fit_pace_forests(split: DataFrame, samples_at_once: int = SAMPLES_AT_ONCE) -> DataFrame:
+    """One forest per model key over its 'train' rows.
+
+    Each group of ``applyInPandas`` grows some of a key's trees: all of them for most keys, fewer the more rows
+    the key has. The forest doesn't depend on how the trees are dealt.
+    """
     train = split.filter(F.col("split") == "train").select(*KEY, "activity_id", *FEATURES, LABEL)
-    return train.groupBy(*KEY).applyInPandas(_fit_group, FOREST_SCHEMA)
+    each = F.greatest(F.least(F.floor(F.lit(samples_at_once) / F.count(F.lit(1))), F.lit(FOREST_TREES)), F.lit(1))
+    parts = train.groupBy(*KEY).agg(each.cast("int").alias("_each"))
+    parts = parts.select(*KEY, "_each", F.explode(F.sequence(F.lit(0), F.lit(FOREST_TREES - 1), "_each")).alias("_first")) \
+        .select(*KEY, "_first", F.least(F.col("_first") + F.col("_each"), F.lit(FOREST_TREES)).alias("_end"))
+    grown = train.join(parts, KEY).groupBy(*KEY, "_first").applyInPandas(_fit_group, _TREES_SCHEMA)
+    trees = F.sort_array(F.collect_list(F.struct("first", "trees_model")))
+    return grown.groupBy(*KEY).agg(
+        F.aggregate(trees, F.lit(b""), lambda done, t: F.concat(done, t["trees_model"])).alias("model"),
+        F.max("train_rows").alias("train_rows"), F.sum("grown").cast("int").alias("trees"))
 
 
 def _score_group(models: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

@@ -64,6 +64,21 @@ def test_forests_per_key_on_spark(spark):
     assert {r.athlete_id: bytes(r.model) for r in forests} == {r.athlete_id: bytes(r.model) for r in shuffled}
 
 
+def test_forest_does_not_depend_on_how_its_trees_are_dealt(spark):
+    X, y = _planted(90)
+    whole = fit_forest(X, y, n_trees=20)
+    for cuts in ((0, 7, 20), (0, 1, 2, 19, 20)):
+        parts = [fit_forest(X, y, n_trees=b - a, first_tree=a).to_bytes() for a, b in zip(cuts, cuts[1:])]
+        assert Forest.from_bytes(b"".join(parts)).to_bytes() == whole.to_bytes()
+    rows = [("a", "easy", 190.0, i, *map(float, X[i]), float(y[i]), "train") for i in range(90)]
+    schema = "athlete_id string, effort string, max_hr double, activity_id long, " + \
+             ", ".join(f"{c} double" for c in FEATURES) + ", pace_min_per_km double, split string"
+    split = spark.createDataFrame(rows, schema)
+    one, many = (P.fit_pace_forests(split, n).first() for n in (10**9, 90 * 11))
+    assert (one.trees, one.train_rows) == (many.trees, many.train_rows) == (150, 90)
+    assert Forest.from_bytes(bytes(one.model)).to_bytes() == Forest.from_bytes(bytes(many.model)).to_bytes()
+
+
 def test_split_is_exact_and_order_free(spark):
     rows = [("a", "easy", 190.0, i) for i in range(41)]
     m = spark.createDataFrame(rows, "athlete_id string, effort string, max_hr double, activity_id long")
