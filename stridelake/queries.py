@@ -18,6 +18,7 @@ from stridelake.operators import features as feat
 from stridelake.operators import leaderboard as lb
 from stridelake.operators import quality as qual
 from stridelake.operators import records as rec
+from stridelake.operators import replay
 from stridelake.operators import reports as rep
 from stridelake.operators import training as tr
 from stridelake.operators import trends as trd
@@ -376,6 +377,11 @@ def weekly_digest(spark, data_dir) -> DataFrame:
     return adh.weekly_digest(c.processed, adh.plan_adherence(c.processed, load), load, c.progression)
 
 
+def trend_forecast_accuracy(spark, data_dir) -> DataFrame:
+    """How far the trend forecasts of every past week were from what each athlete then ran."""
+    return replay.trend_forecast_accuracy(trd.weekly_trends(_ctx(spark, data_dir).processed, weeks=None))
+
+
 # Pace prediction ---------------------------------------------------------------
 
 def validate_requests(spark, data_dir) -> DataFrame:
