@@ -11,7 +11,7 @@ import xxhash
 
 from made_up import prose
 from stridelake.llm.components import components
-from stridelake.llm.near_copies import near, near_copies, one_of_each
+from stridelake.llm.near_copies import links, near, near_copies, one_of_each
 from stridelake.llm.repeats import CROWD, WINDOW, _find_anchors, _settle, repeated_text, window_buckets
 
 
@@ -81,11 +81,26 @@ def test_near_copies_equal_brute_force(docs, rows):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == expected_components(rows)
 
 
-def test_one_document_stays_of_each_group(docs, rows):
-    want = {k for k, (_, c) in expected_components(rows).items() if c in (k, None)}
+def test_one_row_stays_of_each_group(spark, docs, rows):
+    groups = expected_components(rows)
     kept = one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == want
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted({str(k if c is None else c) for k, (_, c) in groups.items()})
+    # One id for two texts, of which one is a copy; copies without an id; a text that only rows without an id have.
+    a, b, c = prose(21, 80), prose(22, 80), prose(23, 80)
+    odd = [(1, a), (2, a), (2, b), (None, a), (None, b), (None, c), (None, c), (3, b), (3, b), (4, prose(24, 80))]
+    kept = one_of_each(spark.createDataFrame(odd, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, b), (None, c), odd[-1]]))
+
+
+def test_crowded_buckets_are_split_and_lose_no_link(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.integers(0, 1 << 32, 3000, dtype=np.uint64)  # all agree on the upper half of their bits
+    near_ones = centres ^ (np.uint64(1) << rng.integers(0, 32, 3000).astype(np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 3000).astype(np.uint64))
+    prints = np.unique(np.concatenate((centres, near_ones))).view(np.int64)
+    table = spark.createDataFrame([(int(p),) for p in prints], "print bigint")
+    whole, split = (sorted(map(tuple, components(links(table, 3, crowd)).collect())) for crowd in (1 << 20, 100))
+    assert len(whole) >= 2900 and split == whole
 
 
 def test_dense_prints_join_without_all_pairs():
