@@ -23,14 +23,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stridelake.llm.utf8 import column_bytes, runs
+from stridelake.session import materialize
 
 WINDOW_WORDS = 10
 BLOCK = 8
 #: Text between two places at which the search starts.
 STRIDE = 512
 TABLE_BITS = 20
-#: Characters of benchmark text sent to the workers at once; more is searched in several passes.
-PASS_CHARS = 32 << 20
+#: Characters of benchmark text searched for at once; more takes several passes, one after the other.
+#: The search tables take about 100 bytes a character in each worker.
+PASS_CHARS = 4 << 20
 
 #: Bytes that separate words become blanks, A-Z become a-z.
 _FORM = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -65,11 +67,16 @@ class Strings:
     """Test strings with the items they come from, ready to search."""
 
     def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW_WORDS):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
+        self.items: dict[bytes, tuple[str] | set[str]] = {}
         for name, text in items:
-            own = words(text)
+            own, alone = words(text), (name,)
             for i in range(max(len(own) - window, 0) + 1 if own else 0):
-                self.items[b" " + b" ".join(own[i:i + window]) + b" "].add(name)
+                string = b" " + b" ".join(own[i:i + window]) + b" "
+                known = self.items.setdefault(string, alone)
+                if isinstance(known, set):
+                    known.add(name)
+                elif known != alone:
+                    self.items[string] = {*known, name}
         by_length = defaultdict(list)
         for s in self.items:
             by_length[min(len(s).bit_length(), 6)].append(s)
@@ -137,7 +144,7 @@ def _search(shared, last: bool):
                         k = int(np.searchsorted(ends, at, side="right"))
                         first = int(blanks[at] - (blanks[ends[k - 1] - 1] if k else 0)) - 1
                         spans[k].append((first, first + s.count(b" ") - 1))
-                        items[k] |= strings.items[s]
+                        items[k].update(strings.items[s])
                 base = batch.slice(i, j - i)
                 if not last:
                     yield pa.RecordBatch.from_arrays(
@@ -165,12 +172,18 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _passes(benchmark: DataFrame, item_id: str, item_text: str, window: int) -> Iterator[tuple[Broadcast, bool]]:
-    """Test strings for one pass over the documents each, and whether it is the last; each pass is bounded in size."""
+    """Test strings for one pass over the documents each, and whether it is the last; each pass is bounded in size.
+
+    The result of a pass must be written before the next one's strings are asked for, since its own are removed then.
+    """
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("text")).where("text is not null")
     passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == k).toLocalIterator()
-        yield benchmark.sparkSession.sparkContext.broadcast(Strings([(r.name, r.text.encode()) for r in rows], window)), k == passes - 1
+        shared = benchmark.sparkSession.sparkContext.broadcast(Strings([(r.name, r.text.encode()) for r in rows], window))
+        yield shared, k == passes - 1
+        if k < passes - 1:
+            shared.destroy()
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -189,6 +202,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     for shared, last in passes:
         found = found.mapInArrow(_search(shared, last), f"doc_id {kind}, {'n_words bigint' if last else 'text string'}, "
                                                         "spans array<struct<first:bigint,end:bigint>>, items array<string>")
+        if not last:
+            found = materialize(found, "overlap")
     return found
 
 
@@ -206,8 +221,10 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
 
         return task
 
-    for shared, _ in _passes(benchmark, item_text, item_text, window):
+    for shared, last in _passes(benchmark, item_text, item_text, window):
         docs = docs.mapInArrow(without(shared), docs.schema)
+        if not last:
+            docs = materialize(docs, "clean")
     return docs
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from made_up import prose
 from stridelake.llm import language, quality
+from stridelake.llm import contamination
 from stridelake.llm.contamination import benchmark_overlap, clean_documents
 from stridelake.llm.hashing import pieces
 from stridelake.llm.pseudonyms import pseudonymize
@@ -103,6 +104,28 @@ def test_benchmark_overlap_finds_windows_and_short_items(spark, docs, none):
     assert clean_documents(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_passes_find_what_plain_comparison_finds(spark, monkeypatch):
+    items = [(str(k), prose(60 + k, 6 + 4 * k)) for k in range(6)] + [("copy", prose(63, 18))]
+    texts = [(k, " ".join([prose(80 + k, 5), *items[k % 7][1].split()[k // 7:k // 7 + 12], prose(90 + k, 5)])) for k in range(21)]
+    want = {}
+    for k, text in texts:
+        own, hit, names = text.split(), set(), set()
+        for name, item in items:
+            w = item.split()
+            for window in [w[i:i + 10] for i in range(max(len(w) - 9, 1))]:
+                for at in range(len(own) - len(window) + 1):
+                    if own[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        names.add(name)
+        want[k] = hit, sorted(names)
+    bench, docs = spark.createDataFrame(items, "item_id string, text string"), spark.createDataFrame(texts, "doc_id bigint, text string")
+    for size in (1 << 20, 300):
+        monkeypatch.setattr(contamination, "PASS_CHARS", size)
+        found = benchmark_overlap(docs, bench).collect()
+        assert {r.doc_id: ({i for s in r.spans for i in range(s.first, s.end)}, r["items"]) for r in found} == want
+        assert {r.doc_id for r in clean_documents(docs, bench).collect()} == {k for k, (hit, _) in want.items() if not hit}
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows, none):
     found = sorted(balanced_shards(docs, 3).collect(), key=lambda r: (r.shard, r.slot))
     assert [r.doc_id for r in found] == sorted((r[0] for r in rows), key=lambda k: -1 if k is None else k)
