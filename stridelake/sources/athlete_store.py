@@ -1,10 +1,10 @@
 """Tables that last between runs and are replaced athlete by athlete.
 
 Athletes are dealt over a fixed number of buckets. A write adds a *generation*: the
-whole new content of the buckets that its athletes are in. The table's rows are, for
-each bucket, those of the newest generation that covers it. So nothing is rewritten in
-place, older generations are not read, and a reader or writer of some athletes opens
-only their buckets. One job at a time may write to a store.
+whole new content of the buckets that its athletes are in, and a list of where each
+bucket's rows now are. So nothing is rewritten in place, a reader opens one list
+however many writes there were, and a reader or writer of some athletes opens only
+their buckets. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -61,6 +61,11 @@ class AthleteStore:
         newest = self.generations()[-1:]
         return self.manifest(newest[0])["inputs"] if newest else None
 
+    def last_tag(self) -> str | None:
+        """The tag of the last write."""
+        newest = self.generations()[-1:]
+        return self.manifest(newest[0])["tag"] if newest else None
+
     def has_tag(self, tag: str) -> bool:
         """Whether a write with this tag has been made."""
         return any(self.manifest(g)["tag"] == tag for g in reversed(self.generations()))
@@ -77,16 +82,12 @@ class AthleteStore:
         return rows if rows is None or athletes is None else rows.join(athletes.select("athlete_id").distinct(), "athlete_id", "left_semi")
 
     def _read_buckets(self, wanted: list[int] | None) -> DataFrame | None:
-        missing, paths, schema = set(range(self.buckets) if wanted is None else wanted), [], None
-        for generation in reversed(self.generations()):
-            own = self.manifest(generation)
-            schema = schema or StructType.fromJson(own["schema"])
-            paths += [f"{self.root}/gen={generation}/bucket={b}" for b in sorted(missing & set(own["filled"]))]
-            missing -= set(own["covers"])
-            if not missing:
-                break
-        if schema is None:
+        newest = self.generations()[-1:]
+        if not newest:
             return None
+        facts = self.manifest(newest[0])
+        schema = StructType.fromJson(facts["schema"])
+        paths = [f"{self.root}/gen={generation}/bucket={b}" for b, generation in facts["where"].items() if wanted is None or int(b) in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -107,12 +108,14 @@ class AthleteStore:
         new.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
         fs, p = file_system(self.spark, staged)
         names = [s.getPath().getName() for s in fs.listStatus(p)]
-        facts = {"buckets": self.buckets, "covers": covers, "filled": [int(n[7:]) for n in names if n.startswith("bucket=")],
-                 "inputs": inputs, "tag": tag, "schema": schema.jsonValue()}
+        before = self.generations()[-1:]
+        generation = before[0] + 1 if before else 0
+        where = {b: g for b, g in self.manifest(before[0])["where"].items() if int(b) not in covers} if before else {}
+        where |= {n[7:]: generation for n in names if n.startswith("bucket=")}
+        facts = {"buckets": self.buckets, "where": where, "inputs": inputs, "tag": tag, "schema": schema.jsonValue()}
         out = fs.create(file_system(self.spark, f"{staged}/{_MANIFEST}")[1])
         out.writeBytes(json.dumps(facts))
         out.close()
-        generation = max(self.generations(), default=-1) + 1
         target = f"{self.root}/gen={generation}"
         if path_exists(self.spark, target) or not fs.rename(p, file_system(self.spark, target)[1]):
             raise RuntimeError(f"another job wrote to {self.root} at the same time")

@@ -1,9 +1,10 @@
 """Incremental jobs on Structured Streaming.
 
 Landed tables are read as file streams and each micro-batch is folded into
-keyed stores by ``foreachBatch`` with the micro-batch id as the store batch,
+stores by ``foreachBatch`` with the micro-batch id as the store batch,
 so a batch replayed after a restart is a no-op and the query's checkpoint
-makes progress exact across stops. No stateful operator is needed: a new
+makes progress exact across stops. What is kept per athlete lies in buckets of
+athletes, and a batch reads and writes only the buckets of its athletes. No stateful operator is needed: a new
 record can change an athlete's imputed values, rolling means and thresholds,
 so changed athletes are recomputed from their stored history instead.
 """
@@ -28,6 +29,7 @@ from stridelake.operators import prediction as P
 from stridelake.sources.activities import (effort_rows, is_recent_run, latest_per_key,
                                            map_activity_records, split_rejected)
 from stridelake.session import materialize
+from stridelake.sources.athlete_store import AthleteStore
 from stridelake.sources.stores import KeyedStore, path_exists
 
 ACTIVITY_KEY = ["athlete_id", "activity_id"]
@@ -60,39 +62,6 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append"
     q.awaitTermination()
 
 
-class AthleteVersions:
-    """Per-athlete row sets replaced whole: each batch writes only the athletes it recomputed.
-
-    ``rows`` holds every written version partitioned by batch; ``versions``
-    maps each athlete to the batch of its current rows. An athlete recomputed
-    to no rows still gets a version, so its old rows disappear.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.rows = KeyedStore(spark, f"{root}/rows", ["athlete_id", "_row"], ["_batch"])
-        self.versions = KeyedStore(spark, f"{root}/versions", ["athlete_id"], ["_batch"])
-
-    def has_batch(self, batch_id) -> bool:
-        return self.versions.has_batch(batch_id)
-
-    def write(self, rows: DataFrame, athletes: DataFrame, batch_id: int) -> None:
-        if self.has_batch(batch_id):
-            return
-        tagged = rows.withColumn("_batch", F.lit(batch_id)).withColumn("_row", F.monotonically_increasing_id())
-        self.rows.upsert(tagged, batch_id)
-        self.versions.upsert(athletes.select("athlete_id").distinct().withColumn("_batch", F.lit(batch_id)),
-                             batch_id)
-
-    def current(self) -> DataFrame | None:
-        v = self.versions.log()
-        r = self.rows.log()
-        if v is None or r is None:
-            return None
-        latest = v.groupBy("athlete_id").agg(F.max("_batch").alias("_batch"))
-        return r.join(latest, ["athlete_id", "_batch"], "left_semi").drop("_batch", "_row", "batch")
-
-
 def _activity_versions(records: DataFrame, recent_only: bool, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(mapped rows with fetched_at, quarantine) of a batch of landed records."""
     if recent_only:
@@ -102,19 +71,29 @@ def _activity_versions(records: DataFrame, recent_only: bool, as_of: _dt.datetim
     return map_activity_records(latest), quarantine
 
 
-def _changed_athletes(batch_rows: DataFrame, store: KeyedStore, batch_id: int) -> DataFrame:
-    """Athletes with a row in the batch that is new or newer than in earlier batches.
+def _written(store: AthleteStore, batch_id: int) -> bool:
+    """Whether the store has this batch; batches come in order, and only the last one can come again."""
+    tag = store.last_tag()
+    return tag is not None and int(tag) >= batch_id
+
 
-    The batch's own rows may be in the store already, if a run stopped after
-    writing them; they don't count, so the batch's athletes are still refreshed.
+def _take_in(store: AthleteStore, batch: DataFrame, batch_id: int, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Adds a batch's recent runs to ``store``; returns the athletes that they change, with all their stored runs first.
+
+    A run changes its athlete if it is new or newer than its stored version. If an earlier attempt stopped after
+    writing the batch's runs, that can't be told any more, and all athletes of the batch count as changed.
     """
-    old = store.current(upto=batch_id - 1)
-    if old is None:
-        return batch_rows.select("athlete_id").distinct()
-    prev = old.select(*ACTIVITY_KEY, F.col("fetched_at").alias("_old"))
-    j = batch_rows.select(*ACTIVITY_KEY, "fetched_at").join(prev, ACTIVITY_KEY, "left")
-    return j.filter(F.col("_old").isNull() | (F.col("fetched_at") > F.col("_old"))) \
-        .select("athlete_id").distinct()
+    rows = materialize(_activity_versions(batch, True, as_of)[0], "batch")
+    athletes = rows.select("athlete_id").distinct()
+    if _written(store, batch_id):
+        return store.read(athletes), athletes
+    old = store.read(athletes)
+    if old is not None:
+        known = old.select(*ACTIVITY_KEY, F.col("fetched_at").alias("_old"))
+        athletes = materialize(rows.join(known, ACTIVITY_KEY, "left").filter(F.col("_old").isNull() | (F.col("fetched_at") > F.col("_old")))
+                               .select("athlete_id").distinct(), "changed")
+        rows = latest_per_key(old.unionByName(rows), ACTIVITY_KEY, ["fetched_at"]).join(athletes, "athlete_id", "left_semi")
+    return store.replace(rows, athletes, tag=str(batch_id)), athletes
 
 
 def stream_ingest_activities(spark: SparkSession, source: str, root: str,
@@ -147,25 +126,18 @@ def refresh_changed_athletes(spark: SparkSession, source: str, csv_activities: D
     athletes' stored rows are processed once when the store starts.
     """
     schema = spark.read.parquet(source).schema
-    store = KeyedStore(spark, f"{root}/activities", ACTIVITY_KEY, ["fetched_at"])
-    processed = AthleteVersions(spark, f"{root}/processed")
-    init_batch = -1
-    if not processed.has_batch(init_batch):
+    store, processed = AthleteStore(spark, f"{root}/activities"), AthleteStore(spark, f"{root}/processed")
+    if processed.last_tag() is None:
         csv_rows = csv_activities.select(*ACTIVITY_COLUMNS)
-        processed.write(process_activities(csv_rows, current_settings, as_of).processed,
-                        csv_rows.select("athlete_id"), init_batch)
+        processed.replace(process_activities(csv_rows, current_settings, as_of).processed, csv_rows, tag="-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if processed.has_batch(batch_id):
-            return
-        rows, _ = _activity_versions(batch, True, as_of)
-        changed = _changed_athletes(rows, store, batch_id)
-        store.upsert(rows, batch_id)
-        history = store.current().join(changed, "athlete_id", "left_semi").select(*ACTIVITY_COLUMNS)
-        processed.write(process_activities(history, current_settings, as_of).processed, changed, batch_id)
+        if not _written(processed, batch_id):
+            history, changed = _take_in(store, batch, batch_id, as_of)
+            processed.replace(process_activities(history.select(*ACTIVITY_COLUMNS), current_settings, as_of).processed, changed, tag=str(batch_id))
 
     run_to_end(stream_source(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint")
-    return processed.current()
+    return processed.read()
 
 
 def stream_leaderboard(spark: SparkSession, source: str, saved_runs: DataFrame, band_efforts: DataFrame,
@@ -204,21 +176,15 @@ def stream_weekly_trends(spark: SparkSession, source: str, root: str, as_of: _dt
     stored runs, so a re-landed activity replaces its old contribution.
     """
     schema = spark.read.parquet(source).schema
-    store = KeyedStore(spark, f"{root}/runs", ACTIVITY_KEY, ["fetched_at"])
-    weeks = AthleteVersions(spark, f"{root}/weeks")
+    store, weeks = AthleteStore(spark, f"{root}/runs"), AthleteStore(spark, f"{root}/weeks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if weeks.has_batch(batch_id):
-            return
-        rows, _ = _activity_versions(batch, True, as_of)
-        changed = _changed_athletes(rows, store, batch_id)
-        store.upsert(rows, batch_id)
-        runs = store.current().join(changed, "athlete_id", "left_semi")
-        totals = weekly_totals(qual.clean_activities(feat.run_metrics(runs)))
-        weeks.write(totals, changed, batch_id)
+        if not _written(weeks, batch_id):
+            runs, changed = _take_in(store, batch, batch_id, as_of)
+            weeks.replace(weekly_totals(qual.clean_activities(feat.run_metrics(runs))), changed, tag=str(batch_id))
 
     run_to_end(stream_source(spark, source, schema, max_files_per_trigger), handle, f"{root}/_checkpoint")
-    return weeks.current()
+    return weeks.read()
 
 
 def stream_prediction_requests(spark: SparkSession, source: str, processed: DataFrame, root: str,

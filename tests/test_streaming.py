@@ -107,14 +107,14 @@ def test_a_run_stopped_between_its_writes_loses_nothing(spark, small, tmp_path,
             return jobs.stream_weekly_trends(spark, source, root)
         return jobs.refresh_changed_athletes(spark, source, none, ctx.settings, root)
 
-    write = jobs.AthleteVersions.write
+    replace = jobs.AthleteStore.replace
 
-    def stopped(self, rows, athletes, batch_id):
-        if batch_id >= 0:
+    def stopped(self, rows, athletes=None, inputs=None, tag=None):
+        if self.root.endswith(f"/{name}") and tag != "-1":
             raise RuntimeError("stopped")
-        write(self, rows, athletes, batch_id)
+        return replace(self, rows, athletes, inputs, tag)
 
-    monkeypatch.setattr(jobs.AthleteVersions, "write", stopped)
+    monkeypatch.setattr(jobs.AthleteStore, "replace", stopped)
     with pytest.raises(Exception, match="stopped"):
         run()
     monkeypatch.undo()
