@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from stridelake.constants import FEATURES
 from stridelake.operators import prediction as P
@@ -96,3 +99,25 @@ def test_metric_formulas(spark):
     pred = spark.createDataFrame(rows, "athlete_id string, effort string, max_hr double, row_id long, _y double, prediction double")
     r = P.holdout_metrics(pred).first()
     assert (r.mae, r.rmse, r.r2, r.mape) == (0.33, 0.41, 0.75, 6.9)
+
+
+def test_many_rows_of_one_key_are_dealt_over_tasks(spark):
+    """With one athlete's runs alone, both the joined rows and the groups of trees lie in many partitions."""
+    runs = spark.range(4000).selectExpr("'a' athlete_id", "id activity_id", "130.0 + id % 50 average_heartrate", "4.0 + id % 97 / 50 pace_min_per_km",
+                                        *[f"cast(id % {k + 3} as double) {c}" for k, c in enumerate(FEATURES) if c != "effort_score"])
+    keys = spark.createDataFrame([("a", "tempo", 190.0)], "athlete_id string, effort string, max_hr double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        selected = P.training_rows_by_zone(keys, runs)
+        split = P.train_test_split(P.training_matrix(selected))
+        sizes = [[r["count"] for r in x.groupBy(spark_partition_id()).count().collect()] for x in (selected, split)]
+        assert all(len(s) > 3 and max(s) < 0.6 * sum(s) for s in sizes)
+        train = split.filter("split = 'train'").count()
+        grown = P.fit_pace_forests(split, train * 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    below = grown[grown.index("FlatMapGroupsInPandas"):]
+    assert "_first" in re.search(r"hashpartitioning\(([^)]*)\)", below)[1]
