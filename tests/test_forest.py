@@ -10,7 +10,7 @@ from pyspark.sql.functions import spark_partition_id
 
 from stridelake.constants import FEATURES
 from stridelake.operators import prediction as P
-from stridelake.operators.forest import Forest, fit_forest
+from stridelake.operators.forest import Forest, _draws, fit_forest
 
 
 def _planted(n=200, seed=1):
@@ -82,6 +82,23 @@ def test_forest_does_not_depend_on_how_its_trees_are_dealt(spark):
     assert Forest.from_bytes(bytes(one.model)).to_bytes() == Forest.from_bytes(bytes(many.model)).to_bytes()
 
 
+def test_draws_are_those_of_each_trees_own_numbers():
+    for n in (5, 70):
+        own = [np.bincount(np.random.default_rng((42, t)).integers(0, n, n), minlength=n) for t in range(3, 6)]
+        assert (_draws(n, range(3, 6), 42) == own).all()
+
+
+def test_large_keys_share_their_trees_among_a_few_groups(spark):
+    keys = spark.range(100_000).selectExpr("if(id < 60, 'small', 'large') athlete_id", "'easy' effort", "190.0D max_hr")
+    for samples, most in ((P.SAMPLES_AT_ONCE, 2), (1, P.MOST_GROUPS)):
+        groups = {}
+        for r in P._tree_groups(keys, samples).collect():
+            groups.setdefault(r.athlete_id, []).append((r._first, r._end))
+        assert len(groups["large"]) == most
+        for found in groups.values():
+            assert sorted(t for a, b in found for t in range(a, b)) == list(range(150))
+
+
 def test_split_is_exact_and_order_free(spark):
     rows = [("a", "easy", 190.0, i) for i in range(41)]
     m = spark.createDataFrame(rows, "athlete_id string, effort string, max_hr double, activity_id long")
