@@ -7,7 +7,7 @@ search in order of their total score, and it never opens a path that can't follo
 
 No piece spans two neighbouring characters that stand side by side in no piece, so
 the lattice falls apart there, as it does before each word. A worker searches each
-distinct part once.
+distinct part once, and puts a text's best segmentations together from those of its parts.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import zlib
 from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from operator import neg
+from heapq import heappop, heappush, nsmallest
+from operator import itemgetter, neg
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,16 @@ UNKNOWN_COST = 10.0
 
 
 class Segmenter(dict):
-    """Best ids of each word, as little-endian 32-bit numbers, with their score and the lead over the runner-up."""
+    """Best ids of each word, as little-endian 32-bit numbers, with their score and the lead over the runner-up.
 
-    def __init__(self, model: str):
+    A text's ``n_best`` segmentations differ from its best one in few words. What follows the best segmentation
+    of a word is searched only for these.
+    """
+
+    def __init__(self, model: str, n_best: int = 2):
         from sentencepiece import SentencePieceProcessor
 
+        self.n_best, self.others = n_best, {}
         self.model = m = SentencePieceProcessor(model_file=model)
         ids = range(m.get_piece_size())
         plain = [i for i in ids if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
@@ -116,41 +121,86 @@ class Segmenter(dict):
         """Ids of a character's bytes, or the unknown id where the model has none."""
         return [self.bytes[b] for b in char.encode()] if self.bytes else [self.model.unk_id()]
 
-    def __missing__(self, word: str) -> tuple[bytes, float, float]:
+    def parts(self, word: str) -> list[str]:
+        """The word cut where no piece spans two neighbouring characters."""
         joined = self.joined
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in joined]
-        if cuts:
-            ids, scores, leads = zip(*(self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])))
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
+        parts = self.parts(word)
+        if len(parts) > 1:
+            ids, scores, leads = zip(*map(self.__getitem__, parts))
             found = self[word] = b"".join(ids), sum(scores), min(leads)
             return found
         first, *rest = self.nbest(word, 2)
         found = self[word] = np.array(first[1], "<u4").tobytes(), first[0], first[0] - rest[0][0] if rest else np.inf
         return found
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, float, float]]:
-        """Ids of each whole text, their score, and how much less the next best segmentation scores."""
+    def after_best(self, words: list[str], ids: tuple[bytes], leads: tuple[float]) -> list[tuple[float, bytes]]:
+        """The segmentations of a text that follow its best one: score lost and ids."""
+        least = min(leads, default=np.inf)
+        if least == np.inf or self.n_best < 2:
+            return []
+        # Changing one of the words that lose least gives enough segmentations, so no other word needs to change.
+        places = [leads.index(least)] if self.n_best == 2 else nsmallest(self.n_best - 1, range(len(leads)), key=leads.__getitem__)
+        ways = [(0.0, {})]
+        for at in places:
+            others = self.others.get(words[at])
+            if others is None:
+                others = self.others[words[at]] = self.after_best_of(words[at])
+            ways += [(lost + more, {**changed, at: new}) for lost, changed in ways for more, new in others]
+            ways = nsmallest(self.n_best, ways, key=itemgetter(0))
+        found = []
+        for lost, changed in ways[1:]:
+            new = list(ids)
+            for at, other in changed.items():
+                new[at] = other
+            found.append((lost, b"".join(new)))
+        return found
+
+    def after_best_of(self, word: str) -> list[tuple[float, bytes]]:
+        """The same for one word."""
+        parts = self.parts(word)
+        if len(parts) > 1:
+            ids, _, leads = zip(*map(self.__getitem__, parts))
+            return self.after_best(parts, ids, leads)
+        first, *rest = self.nbest(word, self.n_best)
+        return [(first[0] - score, np.array(ids, "<u4").tobytes()) for score, ids in rest]
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, float, float, list[tuple[float, bytes]]]]:
+        """Ids of each whole text, their score, how much less the next best segmentation scores, and those that follow."""
         split = [WORD.findall(self.model.normalize(text)) for text in texts]
         if len(self) > KEEP:
             self.clear()
+            self.others.clear()
         for word in sorted(set().union(*split).difference(self)):  # in this order words share most of their lattices
             self[word]
         found = []
         for words in split:
             ids, scores, leads = zip(*map(self.__getitem__, words)) if words else ((), (), (np.inf,))
-            found.append((b"".join(ids), float(sum(scores)), min(leads)))
+            found.append((b"".join(ids), float(sum(scores)), min(leads), self.after_best(words, ids, leads)))
         return found
 
 
 @lru_cache(maxsize=1)
-def segmenter(model: str) -> Segmenter:
+def segmenter(model: str, n_best: int = 2) -> Segmenter:
     """The words this process has searched with the model file at ``model``."""
-    return Segmenter(model)
+    return Segmenter(model, n_best)
+
+
+def _lists(data: list[bytes]) -> pa.ListArray:
+    """Each item's 32-bit numbers."""
+    ends = np.cumsum([0, *map(len, data)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(data), "<u4").astype(np.int32)))
 
 
-def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", ids: bool = True) -> DataFrame:
-    """The best segmentation of every whole text.
+def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", ids: bool = True,
+                  n_best: int = 2) -> DataFrame:
+    """The ``n_best`` segmentations of every whole text.
 
-    Returns ``doc_id``, ``ids`` (unless ``ids`` is false), ``n_pieces``, ``score``,
+    Returns ``doc_id``, the best one's ``ids`` and, from the second on, the ``others`` with
+    their ``score`` and ``ids`` (both unless ``ids`` is false), ``n_pieces``, ``score``,
     ``lead`` over the second-best segmentation of the document (null if it has no
     other), ``ids_crc32`` (over little-endian 32-bit numbers) and ``restored``:
     whether decoding the ids gives back the text. That fails only where the model's
@@ -161,12 +211,12 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str
     have no pieces; every row gets a result of its own.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = segmenter(model)
+        own = segmenter(model, n_best)
         for batch in batches:
             for a in range(0, batch.num_rows, 1024):
                 part = batch.slice(a, 1024)
                 texts = [x or "" for x in part.column("text").to_pylist()]
-                data, scores, leads = zip(*own.encode(texts))
+                data, scores, leads, others = zip(*own.encode(texts))
                 numbers = [np.frombuffer(x, "<u4").astype(np.int32) for x in data]
                 restored = [own.model.decode(n.tolist()) == t for n, t in zip(numbers, texts)]
                 columns = {
@@ -174,13 +224,16 @@ def encode_pieces(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str
                     "lead": pa.array([None if x == np.inf else x for x in leads], pa.float64()),
                     "ids_crc32": pa.array(map(zlib.crc32, data), pa.int64()), "restored": pa.array(restored)}
                 if ids:
-                    ends = np.concatenate(([0], np.cumsum([len(n) for n in numbers]))).astype(np.int32)
-                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(numbers)))
+                    columns["ids"] = _lists(data)
+                    next_best = pa.StructArray.from_arrays(
+                        [pa.array([score - lost for score, rest in zip(scores, others) for lost, _ in rest], pa.float64()),
+                         _lists([x for rest in others for _, x in rest])], ["score", "ids"])
+                    columns["others"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, others)]).astype(np.int32)), next_best)
                 yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return docs.mapInArrow(task, f"doc_id {dict(docs.dtypes)['doc_id']}, n_pieces bigint, score double, lead double, "
-                                 f"ids_crc32 bigint, restored boolean{', ids array<int>' if ids else ''}")
+                                 f"ids_crc32 bigint, restored boolean{', ids array<int>, others array<struct<score: double, ids: array<int>>>' if ids else ''}")
 
 
 def decode_pieces(encoded: DataFrame, model: str, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:

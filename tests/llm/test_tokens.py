@@ -69,6 +69,19 @@ def test_segmentations_come_in_order_of_score(piece_model, word):
     assert np.allclose([score for score, _ in own.nbest(word, 6)], sorted(found, reverse=True)[:6])
 
 
+@pytest.mark.parametrize("n_best", [1, 2, 5])
+def test_texts_have_their_next_best_segmentations(spark, piece_model, n_best):
+    """Those of a whole text, searched as one lattice, are those put together from its words."""
+    texts = ["hello to the thing", "the the", "a漢z été", ""]
+    whole = Segmenter(piece_model)
+    found = encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), piece_model, n_best=n_best).collect()
+    for r in found:
+        want = whole.nbest(whole.model.normalize(texts[r.doc_id]), n_best)
+        assert np.allclose([r.score, *(x.score for x in r.others)], [score for score, _ in want])
+        assert len({tuple(r.ids), *(tuple(x.ids) for x in r.others)}) == len(want)
+        assert all(whole.model.decode(x.ids) == texts[r.doc_id] for x in r.others)
+
+
 def test_pieces_decode_to_the_text(docs, rows, piece_model):
     encoded = encode_pieces(docs, piece_model)
     assert all(r.restored for r in encoded.collect())
