@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -48,3 +49,22 @@ def test_predictions_meet_later_runs_of_similar_distance(spark):
     assert got == {("p1", "easy"): (2, 5.5, -0.5), ("p1", "hard"): (2, 5.5, None), ("p2", "easy"): (0, None, None), ("p3", None): (0, None, None)}
     month = monthly_errors(found).first()
     assert (month.month, month.n_errors, month.mean_error, month.mean_absolute_error) == (dt.date(2024, 5, 1), 1, -0.5, 0.5)
+
+
+def test_busy_athletes_predictions_are_not_paired_with_runs(spark):
+    rng, start = random.Random(5), dt.datetime(2024, 1, 1)
+    at = lambda: start + dt.timedelta(hours=rng.randint(0, 99))
+    runs = [("a", at(), None, 1000.0 * rng.choice([9, 9.5, 10, 10.5, 11]), 1, rng.choice([None, 4.0, 5.5, 6.25])) for _ in range(300)]
+    log = [("a", f"p{n}", at(), (float(rng.choice([9, 10, 11])), "easy"), (5.0,)) for n in range(80)]
+    found = prediction_accuracy(
+        spark.createDataFrame(log, "athlete_id string, prediction_id string, prediction_timestamp timestamp_ntz, "
+                                   "inputs struct<distance_km double, effort string>, outputs struct<recommended_pace_decimal double>"),
+        spark.createDataFrame(runs, RUN))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any(" > " in line or " < " in line for line in joins)
+    got = {r.prediction_id: r for r in found.collect()}
+    for _, name, asked, (km, _), _ in log:
+        met = [r[5] for r in runs if r[1] > asked and km * 1000 * 0.95 <= r[3] <= km * 1000 * 1.05]
+        paces = [p for p in met if p is not None]
+        assert got[name].runs_matched == len(met)
+        assert got[name].actual_pace == (pytest.approx(sum(paces) / len(paces)) if paces else None)
