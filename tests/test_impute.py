@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from stridelake.operators import impute
 from stridelake.operators.impute import IMPUTE_COLUMNS, knn_impute, with_blocks
 
 SCHEMA = "athlete_id string, activity_id bigint, " + ", ".join(f"{c} double" for c in IMPUTE_COLUMNS)
@@ -48,3 +49,24 @@ def test_blocks_change_no_fill(spark):
         found = {(r[0], r[1]): list(r[2:]) for r in knn_impute(table, block_rows=rows).collect()}
         assert set(found) == set(want)
         assert all(math.isclose(a, b, rel_tol=1e-9) if a is not None and b is not None else a is b for k in want for a, b in zip(found[k], want[k]))
+
+
+def test_small_athletes_are_searched_together(spark, monkeypatch):
+    """Athletes handed to Python together get only neighbours of their own, and there are far fewer calls than athletes."""
+    rng = random.Random(3)
+    runs = [(f"a{n}", k, *[None if rng.random() < 0.15 else float(rng.randint(1, 9)) for _ in IMPUTE_COLUMNS]) for n in range(60) for k in range(8)]
+    calls = spark.sparkContext.accumulator(0)
+    make = impute._neighbours
+
+    def counted(k):
+        search = make(k)
+        def call(receivers, donors):
+            calls.add(1)
+            return search(receivers, donors)
+        return call
+
+    monkeypatch.setattr(impute, "_neighbours", counted)
+    want = _filled(runs)
+    found = {(r[0], r[1]): list(r[2:]) for r in knn_impute(spark.createDataFrame(runs, SCHEMA)).collect()}
+    assert all(math.isclose(a, b, rel_tol=1e-9) if a is not None and b is not None else a is b for k in want for a, b in zip(found[k], want[k]))
+    assert 0 < calls.value < 10
