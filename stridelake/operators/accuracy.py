@@ -37,13 +37,16 @@ def _later_runs(asked: DataFrame, runs: DataFrame) -> DataFrame:
     places = F.when(asks, F.array(place(F.col("low"), -1), place(F.col("high"), 1))).otherwise(F.array(place(F.col("low"), 0)))
     filed = (rows.withColumn("_digit", F.explode(digits)).withColumn("_range", shifted(F.col("_digit")) + asks.cast("int"))
              .withColumn("_place", F.explode(places)).select("*", "_place.*"))
+    # Two parts of few digits each have exact sums, so no rounding of other runs' totals is left in a difference.
+    coarse = F.rint(F.col("pace") * (1 << 20)) / (1 << 20)
     so_far = Window.partitionBy("athlete_id", "_digit", "_range").orderBy("metres", "order").rowsBetween(Window.unboundedPreceding, 0)
     totals = filed.withColumns({"_n": F.count_if(~asks).over(so_far), "_paces": F.count("pace").over(so_far),
-                                "_sum": F.coalesce(F.sum("pace").over(so_far), F.lit(0.0))})
+                                "_coarse": F.coalesce(F.sum(coarse).over(so_far), F.lit(0.0)),
+                                "_fine": F.coalesce(F.sum(F.col("pace") - coarse).over(so_far), F.lit(0.0))})
     found = totals.filter(asks).groupBy("athlete_id", "at", "low", "high").agg(
-        *[F.sum(F.col("order") * F.col(c)).alias(c) for c in ("_n", "_paces", "_sum")])
+        *[F.sum(F.col("order") * F.col(c)).alias(c) for c in ("_n", "_paces", "_coarse", "_fine")])
     return found.select("athlete_id", "at", "low", "high", F.col("_n").alias("runs_matched"),
-                        F.when(F.col("_paces") > 0, F.col("_sum") / F.col("_paces")).alias("actual_pace"))
+                        F.when(F.col("_paces") > 0, (F.col("_coarse") + F.col("_fine")) / F.col("_paces")).alias("actual_pace"))
 
 
 def prediction_accuracy(log: DataFrame, processed: DataFrame) -> DataFrame:
