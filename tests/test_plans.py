@@ -39,3 +39,11 @@ def test_forest_fit_is_the_only_python_stage(spark, small):
     plan = _plan(P.fit_pace_forests(split))
     assert "FlatMapGroupsInPandas" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_efforts_are_filtered_by_name_before_they_are_shuffled(spark, small):
+    from stridelake.context import RunContext
+    plan = RunContext(spark, small).best_efforts.filter("effort_name = '5k'")._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    grouped = next(i for i, line in enumerate(lines) if "Aggregate" in line and "effort_name" in line)
+    assert not any("5k" in line for line in lines[:grouped]) and any("5k" in line for line in lines[grouped:])
